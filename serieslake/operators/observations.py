@@ -69,6 +69,20 @@ def normalize_observations(payloads: DataFrame, catalog: DataFrame) -> DataFrame
         "series_id", "date", "value", "frequency", "geo", "realtime_start", "realtime_end",
         *calendar_parts("date"),
         F.col("source_file").alias("_source_file"),
+        F.col("landed_at").alias("_landed_at"),
+    )
+
+
+def upsert_observations(existing: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge two sets of Silver observation rows by (series_id, date).
+
+    A key present in both keeps the row whose document landed later (then
+    the greater file name); keys of either side alone are kept.  Nothing is
+    deleted, and merging the same updates again gives the same rows.
+    """
+    both = existing.unionByName(updates, allowMissingColumns=True)
+    return latest_per_key(
+        both, ["series_id", "date"], [F.col("_landed_at").desc(), F.col("_source_file").desc()]
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -172,14 +173,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
     missing = [c for c in partition_by if c not in df.columns]
     if missing:
         raise ValueError(f"partition columns {missing} are not in the data")
-    if df.isEmpty():
-        raise ValueError("refusing to replace partitions from an empty input")
-    (
-        cluster_for_write(df, partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    # Persisting keeps the emptiness probe from computing the plan twice: the
+    # probe and the write share the same shuffle outputs and cached blocks.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            raise ValueError("refusing to replace partitions from an empty input")
+        (
+            cluster_for_write(df, partition_by).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
+    finally:
+        df.unpersist()
     return path
 
 
