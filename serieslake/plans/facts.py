@@ -69,33 +69,33 @@ def candles_frame(trade_messages: DataFrame, window: str = "5 minutes", *, milli
 
 def write_silver_bars(silver: DataFrame, path: str) -> str:
     """Replace the touched (year, month) partitions; a rerun rewrites them identically."""
-    return replace_partitions(silver, path, SILVER_PARTITIONS)
+    return replace_partitions(silver, path, SILVER_PARTITIONS, ("ticker", "date"))
 
 
 def write_silver_observations(silver: DataFrame, path: str) -> str:
-    return replace_partitions(silver, path, SILVER_PARTITIONS)
+    return replace_partitions(silver, path, SILVER_PARTITIONS, ("series_id", "date"))
 
 
 def write_silver_cubes(silver: DataFrame, path: str) -> str:
-    return replace_partitions(silver, path, SILVER_PARTITIONS)
+    return replace_partitions(silver, path, SILVER_PARTITIONS, ("dataset", "geo", "series_code", "date"))
 
 
 def write_fact_market_daily(daily: DataFrame, path: str) -> str:
     """Gold daily facts by (year, month, day); only partitions in the input are replaced."""
-    return replace_partitions(daily, path, DAILY_PARTITIONS)
+    return replace_partitions(daily, path, DAILY_PARTITIONS, ("symbol",))
 
 
 def write_fact_macro(macro: DataFrame, path: str) -> str:
-    return replace_partitions(macro, path, MACRO_PARTITIONS)
+    return replace_partitions(macro, path, MACRO_PARTITIONS, ("symbol", "date"))
 
 
 def write_panel(panel: DataFrame, path: str) -> str:
-    return replace_partitions(panel, path, PANEL_PARTITIONS)
+    return replace_partitions(panel, path, PANEL_PARTITIONS, ("symbol",))
 
 
 def write_candles(candles: DataFrame, path: str) -> str:
     """Batch candles by (year, month, day, hour); rerunning replaces the same partitions."""
-    return replace_partitions(candles, path, CANDLE_PARTITIONS)
+    return replace_partitions(candles, path, CANDLE_PARTITIONS, ("symbol", "trade_timestamp"))
 
 
 def panel_from_tables(spark, daily_path: str, macro_path: str) -> DataFrame:

@@ -125,17 +125,21 @@ def touched_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.select(*partition_cols).distinct()
 
 
-def cluster_for_write(df: DataFrame, partition_by) -> DataFrame:
-    """Gather each output partition's rows into few tasks before a partitioned write.
-
-    The ``rebalance`` hint lets adaptive execution size the write tasks: rows
-    of one partition value go to the same task unless that value is skewed,
-    in which case it is split, so a hot partition never lands on one task
-    and small partitions do not scatter into one file per task.
+def cluster_for_write(df: DataFrame, partition_by, within=()) -> DataFrame:
+    """Range-partition rows by the output partition columns before a partitioned write.
+
+    Each write task then receives a contiguous run of partition values, so a
+    partition folder gets one file (two at a task boundary) instead of one
+    per task.  The range bounds come from a sample, and ``within`` (for
+    example the table key) lets a partition value that holds a large share
+    of the rows be split over several tasks instead of landing on one.  The
+    task count is the session's ``spark.sql.shuffle.partitions``.
     """
     if df.isStreaming:
         return df
-    return df.hint("rebalance", *partition_by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in (*partition_by, *within)]
+    return df.repartitionByRange(n, *keys)
 
 
 def write_table(
@@ -145,12 +149,13 @@ def write_table(
     mode: str = "append",
     partition_by: list[str] | tuple[str, ...] = (),
     options: dict | None = None,
+    within: tuple[str, ...] = (),
 ) -> str:
     """Append (default) or overwrite a Parquet table; caller options override defaults."""
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")
     if partition_by:
-        df = cluster_for_write(df, partition_by)
+        df = cluster_for_write(df, partition_by, within)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -160,7 +165,9 @@ def write_table(
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]) -> str:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], within: tuple[str, ...] = ()
+) -> str:
     """Overwrite only the partitions present in ``df``; all others keep their files.
 
     Uses dynamic partition overwrite on the table path, so the touched keys
@@ -180,7 +187,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
         if df.isEmpty():
             raise ValueError("refusing to replace partitions from an empty input")
         (
-            cluster_for_write(df, partition_by).write.mode("overwrite")
+            cluster_for_write(df, partition_by, within).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(path)
