@@ -48,7 +48,7 @@ def evolved_schema(spark: SparkSession, landing: str, known: StructType | None,
 
 def stream_landed_text(spark: SparkSession, landing: str) -> DataFrame:
     """Landed text files as a stream, one row per file (``value`` is the whole file)."""
-    return spark.readStream.option("wholetext", "true").text(landing)
+    return spark.readStream.text(landing, wholetext=True)
 
 
 def stream_landed_parquet(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
