@@ -55,25 +55,31 @@ def fact_macro(silver_obs: DataFrame, sliced_cells: DataFrame, catalog: DataFram
 
 
 def _latest_in_month(symbol: str, value: str = "value") -> F.Column:
-    """Value of the latest-dated row of ``symbol`` in the group (ties: greatest value)."""
-    return F.max(F.when(F.col("symbol") == F.lit(symbol), F.struct("date", F.col(value).alias("v"))))["v"]
+    """Value of the latest-dated row of ``symbol`` in the group, even if that value is NULL.
+
+    ``(symbol, date)`` is the long table's key, so the latest date is unique
+    and ``max_by`` over fixed-width columns keeps the aggregation hash-based.
+    """
+    is_sym = F.col("symbol") == F.lit(symbol)
+    return F.max_by(F.when(is_sym, F.col(value)), F.when(is_sym, F.col("date")))
 
 
 def monthly_indicators(macro: DataFrame) -> DataFrame:
     """One row per month with the seven panel indicators side by side.
 
     Daily series become monthly means of their non-NULL values, monthly series
-    take the value dated that month (latest date, then greatest value) and
-    production becomes a 12-row year-over-year rate before it is aligned.
-    Everything happens in one grouped pass over the configured symbols.
+    take the value dated that month (the latest date) and production becomes
+    a 12-row year-over-year rate before it is aligned.  One window (per
+    symbol, for the rate) and one grouped pass over the configured symbols.
     """
     symbols = [*DAILY_MEAN_SYMBOLS, *MONTHLY_SYMBOLS, *YOY_SYMBOLS]
     rows = macro.filter(F.col("symbol").isin(*symbols)).select("symbol", "date", "value")
-    yoy_rows = rows.filter(F.col("symbol").isin(*YOY_SYMBOLS)).withColumn(
-        "value", rows_year_over_year(rows, ["symbol"])
+    rate = rows_year_over_year(rows, ["symbol"])
+    aligned = rows.select(
+        "symbol", "date",
+        F.when(F.col("symbol").isin(*YOY_SYMBOLS), rate).otherwise(F.col("value")).alias("value"),
+        F.trunc("date", "month").alias("_month"),
     )
-    level_rows = rows.filter(~F.col("symbol").isin(*YOY_SYMBOLS))
-    aligned = level_rows.unionByName(yoy_rows).withColumn("_month", F.trunc("date", "month"))
     aggs = [F.avg(F.when(F.col("symbol") == F.lit(s), F.col("value"))).alias(s) for s in DAILY_MEAN_SYMBOLS]
     aggs += [_latest_in_month(s).alias(s) for s in MONTHLY_SYMBOLS]
     aggs += [_latest_in_month(src).alias(dst) for src, dst in YOY_SYMBOLS.items()]
@@ -85,11 +91,12 @@ def month_end_returns(daily: DataFrame) -> DataFrame:
     """Per symbol and month: the last bar's adjusted close (dated the 1st) and its return.
 
     The month-end close is the ``Adj_Close`` of the latest bar of the month,
-    even if NULL.  The return compares it with the previous month row of the
+    even if NULL (``(symbol, Date)`` is unique, so ``max_by`` is exact and
+    hash-aggregated).  The return compares it with the previous month row of the
     same symbol (a row lag, so a month without bars is skipped, not NULL).
     """
     monthly = daily.groupBy("symbol", F.trunc(F.to_date("Date"), "month").alias("date")).agg(
-        F.max(F.struct(F.col("Date").alias("d"), F.col("Adj_Close").alias("v")))["v"].alias("adj_close")
+        F.max_by("Adj_Close", "Date").alias("adj_close")
     )
     w = Window.partitionBy("symbol").orderBy("date")
     return monthly.withColumn(

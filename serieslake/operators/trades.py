@@ -17,10 +17,14 @@ from serieslake.sources.messages import RECORD_KEY, decode_payload
 def distinct_records(records: DataFrame) -> DataFrame:
     """Batch removal of repeated reads: one row per (topic, partition, offset).
 
-    Only the columns later steps need are shuffled; the key is an offset, so
-    the shuffle spreads evenly whatever the symbol mix.
+    A repeated read is an identical row, so a plain ``distinct`` over the
+    columns later steps need removes it.  With every column a grouping key
+    and no aggregate buffer, Spark plans a hash aggregation (combining
+    repeats inside each task first) instead of sorting the raw records, and
+    the shuffle key includes the offset, so it spreads evenly whatever the
+    symbol mix.
     """
-    return records.select(*RECORD_KEY, "timestamp", "value").dropDuplicates(list(RECORD_KEY))
+    return records.select(*RECORD_KEY, "timestamp", "value").distinct()
 
 
 def explode_trades(records: DataFrame) -> DataFrame:
