@@ -27,6 +27,9 @@ from serieslake.streaming import trades as trade_streams
 
 
 def _raw(spark, data_dir, name):
+    # Calendar logic (dates of bars, arrival days, candle hours) is defined in UTC.
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return read_raw(spark, data_dir, name)
 
 
@@ -56,6 +59,8 @@ def _trades(spark, data_dir, millisecond=False):
 
 
 def _lake(spark, label) -> Lakehouse:
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Lakehouse(new_run_folder(spark, label))
 
 
