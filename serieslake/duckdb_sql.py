@@ -534,3 +534,35 @@ ORACLE_SQL.update({
     "compare_indicators": COMPARE_INDICATORS_SQL,
     "daily_mean_by_symbol": DAILY_MEAN_BY_SYMBOL_SQL,
 })
+
+INTRADAY_HISTORY_SQL = f"""
+SELECT * FROM ({FIVE_MINUTE_CANDLES_SQL}) WHERE symbol = 'QRZT' ORDER BY trade_timestamp
+"""
+
+MINUTE_MEAN_CLOSE_SQL = f"""
+SELECT date_trunc('minute', trade_timestamp) AS minute, avg(close) AS avg_close
+FROM ({FIVE_MINUTE_CANDLES_SQL}) WHERE symbol = 'QRZT' GROUP BY 1 ORDER BY 1
+"""
+
+INDICATOR_AR1_FORECAST_SQL = _FACT_MACRO + """
+, m AS (
+    SELECT symbol, date, value, lag(value) OVER (PARTITION BY symbol ORDER BY date) AS prev
+    FROM fact_macro WHERE frequency = 'monthly' AND value IS NOT NULL
+), fit AS (
+    SELECT symbol, count(prev) AS n, regr_slope(value, prev) AS slope, regr_intercept(value, prev) AS icpt,
+           var_samp(prev) AS vx, max(date) AS last_date, arg_max(value, date) AS last_value
+    FROM m GROUP BY symbol
+)
+SELECT symbol, n,
+       CASE WHEN n >= 3 AND vx > 0 THEN icpt END AS c,
+       CASE WHEN n >= 3 AND vx > 0 THEN slope END AS phi,
+       last_date, CAST(last_date + INTERVAL 1 MONTH AS DATE) AS forecast_date,
+       CASE WHEN n >= 3 AND vx > 0 THEN icpt + slope * last_value END AS forecast
+FROM fit
+"""
+
+ORACLE_SQL.update({
+    "intraday_history": INTRADAY_HISTORY_SQL,
+    "minute_mean_close": MINUTE_MEAN_CLOSE_SQL,
+    "indicator_ar1_forecast": INDICATOR_AR1_FORECAST_SQL,
+})

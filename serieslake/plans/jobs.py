@@ -18,6 +18,7 @@ from serieslake.operators import cubes as cubes_op
 from serieslake.operators import observations as obs_op
 from serieslake.operators import series as series_op
 from serieslake.plans import facts
+from serieslake.sinks import tables
 from serieslake.sinks.tables import LAYERS, Lakehouse, create_layers, read_table, register_table
 from serieslake.sources import ingest as ingest_src
 from serieslake.sources import landing
@@ -130,3 +131,75 @@ def refresh_panel(spark: SparkSession, raw: dict[str, DataFrame], lake: Lakehous
     ):
         register_table(spark, layer, name, lake.path(layer, name))
     return read_table(spark, lake.path("gold", "fact_market_macro"))
+
+
+# Generic layer jobs ------------------------------------------------------------
+
+BRONZE_FORMATS = ("json", "parquet", "messages")
+
+
+def run_bronze(spark: SparkSession, lake: Lakehouse, dataset: str, source, *, fmt: str, trigger: str = "available_now"):
+    """Ingest one dataset into Bronze: landed JSON files, landed Parquet files, or topic records.
+
+    ``source`` is a landing folder for files, or a streaming DataFrame of
+    records for ``"messages"``.  Files are drained and the call blocks;
+    messages start a continuous query (one-minute trigger) unless
+    ``trigger="available_now"``.  Returns the streaming query.
+    """
+    from serieslake.streaming import trades as trade_streams
+
+    path, checkpoint = lake.path("bronze", dataset), lake.checkpoint("bronze", dataset)
+    if fmt == "json":
+        return ingest_src.ingest_json_files(spark, source, path, checkpoint, F.lit(dataset))
+    if fmt == "parquet":
+        return ingest_src.ingest_parquet_files(spark, source, path, checkpoint)
+    if fmt == "messages":
+        q = trade_streams.start_bronze_trades(source, path, checkpoint, trigger=trigger, query_name=f"bronze_{dataset}")
+        if trigger == "available_now":
+            q.awaitTermination()
+        return q
+    raise ValueError(f"unknown Bronze format {fmt!r}; expected one of {BRONZE_FORMATS}")
+
+
+SILVER_WRITERS = {
+    "bars": facts.write_silver_bars,
+    "observations": facts.write_silver_observations,
+    "cubes": facts.write_silver_cubes,
+}
+
+
+def run_silver(
+    spark: SparkSession,
+    lake: Lakehouse,
+    dataset: str,
+    *args: DataFrame,
+    source_dataset: str | None = None,
+    partitions: dict | None = None,
+) -> DataFrame:
+    """Bronze to Silver for one dataset with its registered ``silver`` transform.
+
+    Reads the whole Bronze table (a backfill narrows it with ``partitions``,
+    a filter spec on Bronze columns), applies the transform named
+    ``dataset`` (extra inputs such as the catalog follow in ``args``) and
+    replaces the Silver partitions it produces.  Vintages are resolved over
+    everything read, so a rerun rewrites the same rows.
+    """
+    writer = SILVER_WRITERS.get(dataset)
+    if writer is None:
+        raise KeyError(f"no Silver table layout for {dataset!r}")
+    bronze = tables.scan(spark, lake, layer="bronze", dataset=source_dataset or dataset, filters=partitions)
+    out = get_transform("silver", dataset)(bronze, *args)
+    writer(out, lake.path("silver", dataset))
+    return read_table(spark, lake.path("silver", dataset))
+
+
+def run_gold(spark: SparkSession, lake: Lakehouse, name: str, sources: dict[str, tuple[str, str]], writer) -> DataFrame:
+    """Several Silver or Gold tables into one Gold table with a registered transform.
+
+    ``sources`` maps the transform's argument names to ``(layer, dataset)``;
+    a missing input table raises before anything is written.
+    """
+    frames = {arg: tables.scan(spark, lake, layer=layer, dataset=ds) for arg, (layer, ds) in sources.items()}
+    out = apply_transform(frames, "gold", name)
+    writer(out, lake.path("gold", name))
+    return read_table(spark, lake.path("gold", name))

@@ -90,6 +90,41 @@ def stream_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
+RUN_MODES = ("batch", "streaming")
+
+
+def scan(
+    spark: SparkSession,
+    lake: Lakehouse | None = None,
+    *,
+    layer: str | None = None,
+    dataset: str | None = None,
+    table: str | None = None,
+    run_mode: str = "batch",
+    filters: dict | None = None,
+) -> DataFrame:
+    """Read a layer table by catalog name (``table``) or by ``layer`` and ``dataset`` under a lakehouse.
+
+    Exactly one addressing form must be given.  ``run_mode`` is ``"batch"``
+    or ``"streaming"``; ``filters`` (see ``filter_by_spec``) apply in both
+    modes, after the scan, so Parquet sources push them down.
+    """
+    by_name = table is not None
+    by_path = layer is not None or dataset is not None
+    if by_name == by_path:
+        raise ValueError("give either a table name or a layer and dataset, exactly one of the two")
+    if run_mode not in RUN_MODES:
+        raise ValueError(f"unknown run mode {run_mode!r}; expected one of {RUN_MODES}")
+    if by_path:
+        if lake is None or layer is None or dataset is None:
+            raise ValueError("reading by layer needs a lakehouse, a layer and a dataset")
+        path = lake.path(layer, dataset)
+        df = read_table(spark, path) if run_mode == "batch" else stream_table(spark, path)
+    else:
+        df = spark.read.table(table) if run_mode == "batch" else spark.readStream.table(table)
+    return filter_by_spec(df, filters)
+
+
 def filter_by_spec(df: DataFrame, spec: dict | None) -> DataFrame:
     """AND one condition per column: ``None`` is IS NULL, a list/tuple/set is IN, else equality.
 

@@ -165,3 +165,35 @@ def test_month_folders_replaced_only(spark, sf0001):
     before = read_table(spark, path).count()
     facts.write_silver_bars(facts.silver_bars_frame(bars.filter(F.year("Date") == 2025)), path)
     assert read_table(spark, path).count() == before
+
+
+def test_generic_layer_jobs(spark, scratch, sf0001):
+    lake = Lakehouse(f"{scratch}/lake")
+    landing_dir = f"{scratch}/landing_bars"
+    read_raw(spark, sf0001, "price_bars").withColumnRenamed("Adj_Close", "Adj Close").write.parquet(landing_dir)
+    jobs.run_bronze(spark, lake, "bars", landing_dir, fmt="parquet")
+    bronze = read_table(spark, lake.path("bronze", "bars"))
+    assert "Adj Close" in bronze.columns
+    cleaned = bronze.toDF(*[c.replace(" ", "_") for c in bronze.columns])
+    cleaned.drop("ingest_date", "_ingested_at", "_source_file").write.mode("overwrite").parquet(lake.path("bronze", "bars_clean"))
+    silver = jobs.run_silver(spark, lake, "bars", source_dataset="bars_clean")
+    assert silver.count() == facts.silver_bars_frame(read_raw(spark, sf0001, "price_bars")).count()
+    with pytest.raises(ValueError):
+        jobs.run_bronze(spark, lake, "x", landing_dir, fmt="avro")
+    with pytest.raises(ValueError):
+        from serieslake.sinks import tables as t
+
+        t.scan(spark, lake, layer="silver", dataset="bars", table="silver.bars")
+    with pytest.raises(ValueError):
+        from serieslake.sinks import tables as t
+
+        t.scan(spark, lake, layer="silver", dataset="bars", run_mode="weekly")
+    daily = jobs.run_gold(spark, lake, "fact_market_daily", {"silver_bars": ("silver", "bars")}, facts.write_fact_market_daily)
+    assert daily.count() == silver.count()
+
+
+def test_landing_rejects_non_frames(scratch):
+    from serieslake.sources import landing
+
+    with pytest.raises(TypeError):
+        landing.land_documents(12345, f"{scratch}/x")
