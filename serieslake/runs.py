@@ -226,27 +226,29 @@ def raw_to_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the bronze, silver and gold namespaces (idempotent) and register tables in them.
 
-    The Silver bars and Gold daily facts are built from the raw bars and
-    registered; the result lists every table of the three layers with its
-    row count.
+    The Silver bars and observations are built from the raw tables and
+    registered in the silver namespace; the result lists the registered
+    tables with their row counts, read back through the catalog.
     """
     lake = _lake(spark, "layers")
     tables.create_layers(spark, lake)
     tables.create_layers(spark, lake)
-    silver_path = lake.path("silver", "bars")
-    facts.write_silver_bars(_silver_bars(spark, data_dir), silver_path)
-    daily_path = lake.path("gold", "fact_market_daily")
-    facts.write_fact_market_daily(bars_op.fact_market_daily(read_table(spark, silver_path)), daily_path)
-    tables.register_table(spark, "silver", "bars", silver_path)
-    tables.register_table(spark, "gold", "fact_market_daily", daily_path)
+    bars_path = lake.path("silver", "bars")
+    facts.write_silver_bars(_silver_bars(spark, data_dir), bars_path)
+    obs_path = lake.path("silver", "observations")
+    facts.write_silver_observations(
+        facts.silver_observations_frame(_raw(spark, data_dir, "series_payloads"), _raw(spark, data_dir, "series_catalog")),
+        obs_path,
+    )
+    tables.register_table(spark, "silver", "bars", bars_path)
+    tables.register_table(spark, "silver", "observations", obs_path)
     counts = [
-        spark.table(f"{layer}.{name}").select(F.lit(layer).alias("namespace"), F.lit(name).alias("table")).groupBy("namespace", "table").count()
-        for layer, name in (("silver", "bars"), ("gold", "fact_market_daily"))
+        spark.table(f"silver.{name}").groupBy().count().select(
+            F.lit("silver").alias("namespace"), F.lit(name).alias("table"), F.col("count").alias("rows")
+        )
+        for name in ("bars", "observations")
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.withColumnRenamed("count", "rows")
+    return counts[0].unionByName(counts[1])
 
 
 def custom_transform(spark: SparkSession, data_dir: str, layer: str = "SILVER", name: str = "bars") -> DataFrame:
