@@ -93,3 +93,38 @@ def quarantine_reason(value: Column | str = "value") -> Column:
         .when(F.coalesce(msg["type"] != F.lit("trade"), F.lit(True)), F.lit("not_trade"))
         .when(F.coalesce(F.size(msg["data"]) <= 0, F.lit(True)), F.lit("empty_data"))
     )
+
+
+def read_topic(
+    spark,
+    bootstrap_servers: str,
+    topic: str,
+    *,
+    starting_offsets: str = "earliest",
+    include_headers: bool = True,
+    **options,
+) -> DataFrame:
+    """Subscribe to a message topic as a stream, from the earliest offset by default, with headers.
+
+    Uses Spark's ``kafka`` source, which must be on the cluster's classpath;
+    its columns are exactly the message-source columns the rest of this
+    package expects.  Extra ``options`` (security settings, rate limits) are
+    passed through unchanged.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", "true" if include_headers else "false")
+    )
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    try:
+        return reader.load()
+    except Exception as exc:
+        if "kafka" in str(exc).lower():
+            raise RuntimeError(
+                "the kafka source is not available in this session; add Spark's Kafka connector package"
+            ) from exc
+        raise

@@ -336,3 +336,27 @@ def test_bar_rules_and_gaps(spark):
     assert rules == {(1, "high_below_low"), (1, "close_outside_range"), (1, "negative_volume"), (5, "missing_prices")}
     gaps = sorted(r.missing_date.day for r in bars_op.bar_gaps(bars).collect())
     assert gaps == [2, 3, 4, 8]
+
+
+def test_topic_reader_reports_missing_connector(spark):
+    from serieslake.sources.messages import read_topic
+
+    try:
+        df = read_topic(spark, "localhost:1", "trades")
+    except RuntimeError as exc:
+        assert "connector" in str(exc)
+    else:
+        assert df.isStreaming and "value" in df.columns
+
+
+def test_message_decoding_formats(spark):
+    from serieslake.sources.messages import decode_messages
+
+    recs = _records(spark, ['{"type":"trade","data":[]}', "{oops"])
+    decoded = decode_messages(recs)
+    assert {"_topic", "_offset", "type", "data", "_ingested_at"} <= set(decoded.columns) and "_value" not in decoded.columns
+    assert [r.type for r in decoded.orderBy("_offset").collect()] == ["trade", None]
+    text = decode_messages(recs, value_format="string")
+    assert text.orderBy("_offset").first().value == '{"type":"trade","data":[]}'
+    with pytest.raises(NotImplementedError):
+        decode_messages(recs, value_format="avro")
