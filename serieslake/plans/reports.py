@@ -7,15 +7,28 @@ the chart reads it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _year_bounds(df: DataFrame, start, end):
+    """Partition-pruning bounds on ``year`` when the input carries it (Gold tables are partitioned by year)."""
+    if "year" not in df.columns:
+        return F.lit(True)
+    lo, hi = date.fromisoformat(str(start)[:10]).year, date.fromisoformat(str(end)[:10]).year
+    return F.col("year").between(lo, hi)
+
+
 def price_history(daily: DataFrame, symbol: str, start_date, end_date) -> DataFrame:
     """One symbol's daily facts with ``start < Date <= end`` (end day included), newest first."""
     start_ts = F.to_timestamp(F.lit(str(start_date)))
     end_ts = F.to_timestamp(F.lit(str(end_date)))
-    rows = daily.filter((F.col("symbol") == F.lit(symbol)) & (F.col("Date") > start_ts) & (F.col("Date") <= end_ts))
+    rows = daily.filter(
+        _year_bounds(daily, start_date, end_date)
+        & (F.col("symbol") == F.lit(symbol)) & (F.col("Date") > start_ts) & (F.col("Date") <= end_ts)
+    )
     return rows.select("symbol", "Date", "Adj_Close", "Close", "High", "Low", "Open", "Volume").orderBy(F.col("Date").desc())
 
 
@@ -33,6 +46,8 @@ def compare_indicators(
         cond = F.col("symbol").isin(symbol, compare_symbol) & in_range
     else:
         cond = (F.col("symbol") == F.lit(symbol)) | ((F.col("symbol") == F.lit(compare_symbol)) & in_range)
+    if range_on_both:
+        cond = cond & _year_bounds(macro, start_date, end_date)
     return macro.filter(cond).select("symbol", "date", "value").orderBy(F.col("date").desc(), F.col("symbol"))
 
 
@@ -44,7 +59,7 @@ def intraday_history(candles: DataFrame, symbol: str) -> DataFrame:
 def return_vs_indicator(panel: DataFrame, symbol: str, start_date, end_date, indicator: str = "VIX") -> DataFrame:
     """One symbol's monthly return beside an indicator for ``start < date <= end``, newest first."""
     in_range = (F.col("date") > F.lit(str(start_date)).cast("date")) & (F.col("date") <= F.lit(str(end_date)).cast("date"))
-    rows = panel.filter((F.col("symbol") == F.lit(symbol)) & in_range)
+    rows = panel.filter(_year_bounds(panel, start_date, end_date) & (F.col("symbol") == F.lit(symbol)) & in_range)
     return rows.select("date", "symbol", indicator, "market_return").orderBy(F.col("date").desc())
 
 

@@ -197,3 +197,26 @@ def test_landing_rejects_non_frames(scratch):
 
     with pytest.raises(TypeError):
         landing.land_documents(12345, f"{scratch}/x")
+
+
+def test_dashboard_reads_prune_year_partitions(spark, sf0001):
+    from serieslake.plans import reports
+
+    path = f"{spark.sparkContext.getCheckpointDir()}/daily-for-pruning"
+    facts.write_fact_market_daily(facts.fact_market_daily_frame(read_raw(spark, sf0001, "price_bars")), path)
+    bar = read_raw(spark, sf0001, "price_bars").filter(F.year("Date") == 2026).first()
+    start, end = "2025-12-31", bar.Date.date().isoformat()
+    df = reports.price_history(read_table(spark, path), bar.ticker, start, end)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(year" in plan and "2026" in plan
+    assert df.count() == runs.price_history(spark, sf0001, bar.ticker, start, end).count() > 0
+
+
+def test_compare_indicators_range_reading(spark, sf0001):
+    both = runs.compare_indicators(spark, sf0001).toPandas()
+    assert set(both.symbol) <= {"VIX", "US_10Y"} and (pd.to_datetime(both.date) > "2024-01-01").all()
+    from serieslake.plans import reports
+
+    macro = facts.fact_macro_frame(*[read_raw(spark, sf0001, n) for n in ("series_payloads", "cube_payloads", "series_catalog")])
+    loose = reports.compare_indicators(macro, "VIX", "US_10Y", "2024-01-01", "2024-12-31", range_on_both=False).toPandas()
+    assert len(loose) >= len(both) and (pd.to_datetime(loose[loose.symbol == "US_10Y"].date) > "2024-01-01").all()
