@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -200,6 +199,14 @@ def write_table(
     return path
 
 
+def _observed_rows(seen: Observation) -> int:
+    """Rows counted by an observation; a write that ran no task reports no metrics."""
+    try:
+        return int(seen.get.get("rows") or 0)
+    except Exception:
+        return 0
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], within: tuple[str, ...] = ()
 ) -> str:
@@ -208,27 +215,28 @@ def replace_partitions(
     Uses dynamic partition overwrite on the table path, so the touched keys
     are found by the write itself (no collect, no second pass).  NULL keys
     are a partition of their own.  Empty input or a missing partition column
-    raises ``ValueError``: an empty overwrite would silently do nothing.
+    raises ``ValueError`` (an empty overwrite would otherwise silently do
+    nothing); in both cases no partition is changed.
     """
     if not partition_by:
         raise ValueError("replace_partitions needs partition columns")
     missing = [c for c in partition_by if c not in df.columns]
     if missing:
         raise ValueError(f"partition columns {missing} are not in the data")
-    # Persisting keeps the emptiness probe from computing the plan twice: the
-    # probe and the write share the same shuffle outputs and cached blocks.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if df.isEmpty():
-            raise ValueError("refusing to replace partitions from an empty input")
-        (
-            cluster_for_write(df, partition_by, within).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-    finally:
-        df.unpersist()
+    # Rows are counted while they are written (an observed metric), so the
+    # emptiness check costs no second pass over the plan.  With dynamic
+    # overwrite an empty input replaces no partition, so raising afterwards
+    # leaves the table untouched.
+    seen = Observation("replace_partitions")
+    (
+        cluster_for_write(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by, within)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    if not _observed_rows(seen):
+        raise ValueError("refusing to replace partitions from an empty input")
     return path
 
 
