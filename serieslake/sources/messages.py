@@ -66,15 +66,13 @@ def decode_messages(
 def trade_gate(records: DataFrame) -> DataFrame:
     """Keep records whose value is a JSON object with ``type`` exactly ``"trade"``.
 
-    Adds ``payload``: the decoded message re-encoded as compact UTF-8 JSON, so
-    any text sink can land it.  Messages with empty or NULL ``data`` pass.
+    Adds ``payload``: the message as UTF-8 JSON text, ready for any text sink.
+    The original text is kept (it is already valid JSON), so the payload
+    parses to exactly the value received, NULL fields and all.  Messages
+    with empty or NULL ``data`` pass.
     """
-    decoded = records.withColumn("_msg", decode_payload("value"))
-    return (
-        decoded.filter(F.col("_msg.type") == F.lit("trade"))
-        .withColumn("payload", F.to_json(F.col("_msg")))
-        .drop("_msg")
-    )
+    msg_type = F.from_json(F.col("value").cast("string"), "type string")["type"]
+    return records.filter(msg_type == F.lit("trade")).withColumn("payload", F.col("value").cast("string"))
 
 
 def quarantine_reason(value: Column | str = "value") -> Column:

@@ -1,7 +1,6 @@
 """Trade jobs without an exact SQL statement, checked against brute force on the raw tables."""
 
 import json
-import math
 
 import pandas as pd
 import pytest
@@ -108,12 +107,7 @@ def test_landed_trade_payloads_parse_to_the_same_json(spark, sf001):
     assert len(landed) == len(raw)
     want = {(p, o): json.loads(t) for p, o, t in zip(raw["partition"], raw["offset"], raw["txt"])}
     for p, o, payload in zip(landed["partition"], landed["offset"], landed["payload"]):
-        a, b = json.loads(payload), want[(p, o)]
-        assert a["type"] == b["type"]
-        assert len(a.get("data") or []) == len(b.get("data") or [])
-        for x, y in zip(a.get("data") or [], b.get("data") or []):
-            assert x.get("s") == y.get("s") and x.get("t") == y.get("t")
-            assert (x.get("p") is None and y.get("p") is None) or math.isclose(x["p"], y["p"])
+        assert json.loads(payload) == want[(p, o)]
 
 
 def test_bronze_trade_stream_keeps_every_record(spark, sf001):
