@@ -220,3 +220,24 @@ def test_compare_indicators_range_reading(spark, sf0001):
     macro = facts.fact_macro_frame(*[read_raw(spark, sf0001, n) for n in ("series_payloads", "cube_payloads", "series_catalog")])
     loose = reports.compare_indicators(macro, "VIX", "US_10Y", "2024-01-01", "2024-12-31", range_on_both=False).toPandas()
     assert len(loose) >= len(both) and (pd.to_datetime(loose[loose.symbol == "US_10Y"].date) > "2024-01-01").all()
+
+
+def test_trade_chain_restarts_add_nothing(spark, scratch, sf0001):
+    from serieslake.sinks import tables as t
+    from serieslake.streaming import trades as streams
+
+    lake = Lakehouse(f"{scratch}/chain")
+    bronze, silver, gold = lake.path("bronze", "trades"), lake.path("silver", "trades"), lake.path("gold", "candles")
+
+    def run_all():
+        streams.start_bronze_trades(stream_raw(spark, sf0001, "trade_messages"), bronze,
+                                    lake.checkpoint("bronze", "trades"), trigger="available_now").awaitTermination()
+        streams.start_silver_trades(t.stream_table(spark, bronze), silver, lake.checkpoint("silver", "trades"),
+                                    from_bronze=True, trigger="available_now").awaitTermination()
+        streams.start_candles(streams.silver_to_trades(t.stream_table(spark, silver)), gold,
+                              lake.checkpoint("gold", "candles"), trigger="available_now").awaitTermination()
+        return [read_table(spark, p).count() for p in (bronze, silver, gold)]
+
+    first = run_all()
+    assert all(n > 0 for n in first)
+    assert run_all() == first
