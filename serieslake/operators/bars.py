@@ -19,8 +19,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the first row of each key under ``order`` (a list of sort columns).
 
     Spark plans ``row_number() = 1`` as a window with a group limit, which
-    trims each key's rows before and after the shuffle; keys here are
-    fine-grained (one bar, one observation), so no group is large.
+    keeps one row per key in each task before the shuffle, so even a key
+    delivered millions of times (a heavily repeated vintage) reaches its
+    reducer as one row per map task.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
@@ -83,11 +84,14 @@ def tagged_union(frames: dict[str, DataFrame], columns: list[str]) -> DataFrame:
 def select_bars(bars: DataFrame, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Bars with ``start <= date < end`` (a missing bound is open).
 
-    With neither bound, each ticker's rows of its greatest date.
+    With neither bound, each ticker's rows of its greatest date: the latest
+    date per ticker is a partial aggregation (a ticker with many bars
+    costs one row per task), joined back on (ticker, date), so no task ever
+    holds a whole ticker's history.
     """
     if start is None and end is None:
-        w = Window.partitionBy("ticker")
-        return bars.withColumn("_max", F.max("date").over(w)).filter(F.col("date") == F.col("_max")).drop("_max")
+        latest = bars.groupBy("ticker").agg(F.max("date").alias("date"))
+        return bars.join(latest, ["ticker", "date"], "left_semi")
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("date") >= F.lit(start).cast("date"))
