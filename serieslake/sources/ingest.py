@@ -63,13 +63,16 @@ def ingest(df: DataFrame, table_path: str, checkpoint: str, *, partition_by=("in
 
 
 def ingest_json_files(spark: SparkSession, landing: str, table_path: str, checkpoint: str, dataset_col=None):
-    """Landed JSON documents (one file each) to Bronze as raw text with lineage."""
+    """Landed JSON documents (one file each) to Bronze as raw text with lineage.
+
+    The text is kept unparsed (``body``), so a document whose shape changes
+    never breaks ingestion; parsing happens in Silver.
+    """
     files = stream_landed_text(spark, landing)
-    cols = [F.col("value").alias("body")]
+    cols = [F.col("value").alias("body"), F.col("_metadata.file_path").alias("_source_file")]
     if dataset_col is not None:
         cols.insert(0, dataset_col.alias("dataset"))
-    out = with_lineage(files.select(*cols, F.col("_metadata.file_path").alias("_src"))).withColumn("_source_file", F.col("_src")).drop("_src")
-    return ingest(out, table_path, checkpoint)
+    return ingest(with_lineage(files.select(*cols), F.col("_source_file")), table_path, checkpoint)
 
 
 def ingest_parquet_files(spark: SparkSession, landing: str, table_path: str, checkpoint: str):
