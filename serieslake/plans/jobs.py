@@ -104,10 +104,10 @@ def refresh_panel(spark: SparkSession, raw: dict[str, DataFrame], lake: Lakehous
 
     catalog = raw["series_catalog"]
     bdocs = _bronze_documents(spark, lake)
-    series_docs = bdocs.filter(F.col("source") == "fred").select(
+    series_docs = bdocs.filter(F.col("source") == landing.SERIES_SOURCE).select(
         F.col("dataset").alias("series_id"), "source_file", "landed_at", "body"
     )
-    cube_docs = bdocs.filter(F.col("source") == "eurostat").select("dataset", "source_file", "landed_at", "body")
+    cube_docs = bdocs.filter(F.col("source") == landing.CUBE_SOURCE).select("dataset", "source_file", "landed_at", "body")
     bbars = read_table(spark, lake.path("bronze", "bars"))
 
     facts.write_silver_bars(facts.silver_bars_frame(bbars), lake.path("silver", "bars"))

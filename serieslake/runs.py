@@ -408,7 +408,7 @@ def land_series_payloads(spark: SparkSession, data_dir: str, datasets=None) -> D
 def land_bar_files(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
     """Bar frames landed as Parquet by ticker and arrival day."""
     lake = _lake(spark, "land_bars")
-    root = f"{lake.root}/landing/yahoo"
+    root = f"{lake.root}/landing/bars"
     landing.land_bars(_raw(spark, data_dir, "price_bars"), root, tickers)
     return landing.read_landed_bars(spark, root)
 
