@@ -22,10 +22,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "serieslake", **conf) -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str = "local[*]", app_name: str = "serieslake", *, rocksdb_state: bool = False, **conf
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the library expects.
+
+    ``rocksdb_state`` keeps streaming state (candle windows, dedup keys) in
+    RocksDB off the JVM heap, which is what large clusters want; on a small
+    local run the default in-memory store is faster.  The provider is
+    recorded in each new checkpoint, so choose it before a stream first runs.
+    """
+    extra = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE} if rocksdb_state else {}
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **extra, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
