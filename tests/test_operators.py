@@ -360,3 +360,15 @@ def test_message_decoding_formats(spark):
     assert text.orderBy("_offset").first().value == '{"type":"trade","data":[]}'
     with pytest.raises(NotImplementedError):
         decode_messages(recs, value_format="avro")
+
+
+def test_replace_partitions_with_quoted_and_null_string_keys(spark, scratch):
+    path = f"{scratch}/keys"
+    rows = [("2020", "1", 1), ("2021", None, 2), ("O'R", "3", 3)]
+    df = spark.createDataFrame(rows, "y string, m string, v long")
+    tables.replace_partitions(df, path, ["y", "m"])
+    tables.replace_partitions(spark.createDataFrame([("O'R", "3", 9)], "y string, m string, v long"), path, ["y", "m"])
+    got = {(r.y, r.m, r.v) for r in spark.read.schema("v long, y string, m string").parquet(path).collect()}
+    assert got == {("2020", "1", 1), ("2021", None, 2), ("O'R", "3", 9)}
+    keys = {(r.y, r.m) for r in tables.touched_partitions(df, ["y", "m"]).collect()}
+    assert keys == {("2020", "1"), ("2021", None), ("O'R", "3")}
