@@ -191,7 +191,10 @@ def trade_stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q2.awaitTermination()
     silver_stream = trade_streams.silver_to_trades(tables.stream_table(spark, silver))
-    q3 = trade_streams.start_candles(silver_stream, gold, lake.checkpoint("gold", "candles"), trigger="available_now")
+    # Silver already holds each trade once, so the candle hop keeps no dedup state.
+    q3 = trade_streams.start_candles(
+        silver_stream, gold, lake.checkpoint("gold", "candles"), deduplicate=False, trigger="available_now"
+    )
     q3.awaitTermination()
     return read_table(spark, gold).select(*candles_op.CANDLE_COLUMNS)
 
