@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.columns import calendar_parts, parse_month
@@ -106,9 +106,11 @@ def latest_cells(cells: DataFrame) -> DataFrame:
 
 
 def silver_cube_rows(latest: DataFrame) -> DataFrame:
-    """Silver cube columns (plus year and month of date for partitioning)."""
+    """Silver cube columns, then ``dims`` (dimension -> code, so Gold can slice
+    from Silver) and year and month of date for partitioning."""
     return latest.select(
         *[F.col("source_file").alias("_source_file") if c == "_source_file" else c for c in SILVER_CUBE_COLUMNS],
+        "dims",
         *calendar_parts("date")[:2],
     )
 
@@ -159,7 +161,7 @@ def select_periods(
         raise ValueError(f"month range start {start} is after end {end}")
     if months is not None:
         firsts = [F.lit(f"{m}-01").cast("date") for m in months]
-        return cells.filter(F.trunc("date", "month").isin(*firsts)) if firsts else cells.limit(0)
+        return cells.filter(F.trunc("date", "month").isin(*firsts)) if firsts else cells.filter(F.lit(False))
     if start is not None:
         lo = F.lit(f"{start}-01").cast("date")
         hi = F.add_months(F.lit(f"{end}-01").cast("date"), 1)
@@ -169,8 +171,6 @@ def select_periods(
 
 def geo_rank(silver_cells: DataFrame, dataset: str, series_code: str, top: int = 5) -> DataFrame:
     """Per date, the ``top`` geographies by value (descending, ties by geo code)."""
-    from pyspark.sql import Window
-
     sel = silver_cells.filter(
         (F.col("dataset") == dataset) & (F.col("series_code") == series_code) & F.col("value").isNotNull()
     )

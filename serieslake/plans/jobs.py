@@ -114,13 +114,12 @@ def refresh_panel(spark: SparkSession, raw: dict[str, DataFrame], lake: Lakehous
     facts.write_silver_observations(
         facts.silver_observations_frame(series_docs, catalog), lake.path("silver", "observations")
     )
-    cells = facts.cube_cells_frame(cube_docs)
-    facts.write_silver_cubes(cubes_op.silver_cube_rows(cells), lake.path("silver", "cube_observations"))
+    facts.write_silver_cubes(facts.silver_cubes_frame(cube_docs), lake.path("silver", "cube_observations"))
 
     silver_bars = read_table(spark, lake.path("silver", "bars"))
     facts.write_fact_market_daily(bars_op.fact_market_daily(silver_bars), lake.path("gold", "fact_market_daily"))
     silver_obs = read_table(spark, lake.path("silver", "observations"))
-    sliced = cubes_op.slice_cells(cells, catalog)
+    sliced = cubes_op.slice_cells(read_table(spark, lake.path("silver", "cube_observations")), catalog)
     facts.write_fact_macro(series_op.fact_macro(silver_obs, sliced, catalog), lake.path("gold", "fact_macro"))
 
     panel = facts.panel_from_tables(spark, lake.path("gold", "fact_market_daily"), lake.path("gold", "fact_macro"))
