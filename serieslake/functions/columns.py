@@ -82,7 +82,7 @@ def invert_index(index_map) -> Column:
 
 def unravel_offset(offset, stride, size) -> Column:
     """Position along one dimension of a row-major offset: ``floor(offset / stride) mod size``."""
-    return F.pmod(F.floor(_col(offset) / _col(stride)).cast("bigint"), _col(size))
+    return F.pmod(F.floor(_col(offset) / _col(stride)).cast("bigint"), _col(size).cast("bigint"))
 
 
 def month_number(d) -> Column:

@@ -16,7 +16,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.columns import calendar_parts, parse_month
+from serieslake.functions.columns import calendar_parts, invert_index, parse_month, unravel_offset
 from serieslake.operators.bars import latest_per_key
 
 CUBE_DDL = (
@@ -30,24 +30,13 @@ SILVER_CUBE_COLUMNS = (
     "updated", "_source_file",
 )
 
-# Per document: strides and position->code lookups, computed once before the
-# cells are generated.  The cells themselves are built inside one higher-order
-# expression, so the generator copies only small cell structs, never the
-# document's maps.
-_STRIDES = (
-    "transform(sequence(0, size(_c.id) - 1), "
-    "i -> aggregate(slice(_c.size, i + 2, size(_c.size) - i - 1), cast(1 as bigint), (acc, x) -> acc * x))"
-)
-_INVERSE = (
-    "transform(_c.id, d -> map_from_arrays(map_values(_c.dimension[d].category.index), "
-    "map_keys(_c.dimension[d].category.index)))"
-)
-_CELLS = (
-    "transform(map_entries(_c.value), e -> named_struct("
-    "'offset', e.key, 'value', e.value, "
-    "'codes', transform(sequence(0, size(_c.id) - 1), "
-    "i -> element_at(_inv[i], pmod(div(cast(e.key as bigint), _strides[i]), _c.size[i])))))"
-)
+def _strides(doc) -> F.Column:
+    """Row-major stride of every dimension: the product of the later sizes."""
+    n = F.size(doc["id"])
+    return F.transform(
+        F.sequence(F.lit(0), n - 1),
+        lambda i: F.aggregate(F.slice(doc["size"], i + 2, n - i - 1), F.lit(1).cast("bigint"), lambda acc, x: acc * x),
+    )
 
 
 def decode_cubes(payloads: DataFrame) -> DataFrame:
@@ -57,32 +46,51 @@ def decode_cubes(payloads: DataFrame) -> DataFrame:
     dims`` (map dimension -> code), ``geo, time, series_code`` (codes of all
     dimensions except geo and time, joined with ``.`` in ``id`` order),
     ``geo_label``, ``frequency`` (lower-cased label of the freq code), ``status``.
+
+    Strides and position -> code lookups are computed once per document; the
+    cells are then built inside one higher-order expression, so the generator
+    copies only small cell structs, never the document's maps.
     """
     docs = payloads.select(
         "dataset", "source_file", "landed_at", F.from_json("body", CUBE_DDL).alias("_c")
     )
+    c = F.col("_c")
     prepared = docs.select(
         "dataset", "source_file", "landed_at", "_c",
-        F.expr(_STRIDES).alias("_strides"),
-        F.expr(_INVERSE).alias("_inv"),
+        _strides(c).alias("_strides"),
+        F.transform(c["id"], lambda d: invert_index(c["dimension"][d]["category"]["index"])).alias("_inv"),
     )
+    n = F.size(c["id"])
+
+    def cell(e):
+        """One value entry as (offset, value, code of every dimension)."""
+
+        def code_at(i):
+            position = unravel_offset(e["key"].cast("bigint"), F.col("_strides")[i], c["size"][i])
+            return F.element_at(F.col("_inv")[i], position)
+
+        return F.struct(
+            e["key"].alias("offset"),
+            e["value"].alias("value"),
+            F.transform(F.sequence(F.lit(0), n - 1), code_at).alias("codes"),
+        )
+
     cells = prepared.select(
         "dataset", "source_file", "landed_at",
-        F.col("_c.updated").alias("updated"),
-        F.col("_c.id").alias("_ids"),
-        F.col("_c.status").alias("_status"),
-        F.col("_c.dimension").alias("_dimension"),
-        F.explode(F.expr(_CELLS)).alias("_cell"),
+        c["updated"].alias("updated"),
+        c["id"].alias("_ids"),
+        c["status"].alias("_status"),
+        c["dimension"].alias("_dimension"),
+        F.explode(F.transform(F.map_entries(c["value"]), cell)).alias("_cell"),
     )
+    codes = F.col("_cell.codes")
+    other_codes = F.transform(F.col("_ids"), lambda d, i: F.when(~d.isin("geo", "time"), codes[i]))
     with_dims = cells.select(
         "dataset", "source_file", "landed_at", "updated", "_status", "_dimension",
         F.col("_cell.offset").alias("offset"),
         F.col("_cell.value").alias("value"),
-        F.map_from_arrays(F.col("_ids"), F.col("_cell.codes")).alias("dims"),
-        F.expr(
-            "concat_ws('.', filter(transform(_ids, (d, i) -> "
-            "IF(d IN ('geo', 'time'), NULL, _cell.codes[i])), x -> x IS NOT NULL))"
-        ).alias("series_code"),
+        F.map_from_arrays(F.col("_ids"), codes).alias("dims"),
+        F.concat_ws(".", F.filter(other_codes, lambda x: x.isNotNull())).alias("series_code"),
     )
     return with_dims.select(
         "dataset", "source_file", "landed_at", "updated", "offset", "value", "dims",
