@@ -121,3 +121,14 @@ def test_silver_trades_stream_one_row_per_trade(spark, sf001, brute):
     got = runs.silver_trades_stream(spark, sf001)
     assert got.count() == len(brute)
     assert got.select("_topic", "_partition", "_offset", "trade_index").distinct().count() == len(brute)
+
+
+def test_daily_rollup_of_five_minute_candles_equals_daily_candles(spark, sf001):
+    from serieslake.operators.candles import rollup_candles
+    from serieslake.plans import facts
+    from serieslake.sources.raw import read_raw
+    from tests.frames import compare
+
+    five = facts.candles_frame(read_raw(spark, sf001, "trade_messages"), "5 minutes")
+    compare(rollup_candles(five, "1 day"), runs.candles_to_daily(spark, sf001).toPandas())
+    compare(rollup_candles(five, "1 hour"), runs.hourly_candles(spark, sf001).toPandas())
