@@ -241,3 +241,18 @@ def test_trade_chain_restarts_add_nothing(spark, scratch, sf0001):
     first = run_all()
     assert all(n > 0 for n in first)
     assert run_all() == first
+
+
+def test_bronze_job_for_messages_and_json(spark, scratch, sf0001):
+    lake = Lakehouse(f"{scratch}/bronze-jobs")
+    jobs.run_bronze(spark, lake, "trades", stream_raw(spark, sf0001, "trade_messages"), fmt="messages")
+    got = read_table(spark, lake.path("bronze", "trades"))
+    assert got.count() == read_raw(spark, sf0001, "trade_messages").count()
+    docs_dir = f"{scratch}/docs"
+    os.makedirs(docs_dir)
+    for i in range(2):
+        with open(f"{docs_dir}/d{i}.json", "w") as fh:
+            fh.write('{"observations": []}')
+    jobs.run_bronze(spark, lake, "series", docs_dir, fmt="json")
+    rows = read_table(spark, lake.path("bronze", "series")).collect()
+    assert len(rows) == 2 and {r.dataset for r in rows} == {"series"}
