@@ -5,8 +5,9 @@ tables as ``<name>.parquet``, and returns a DataFrame.  Jobs whose purpose is
 to write a layer table write it under a fresh folder in the session's shared
 checkpoint root and return the table read back; analytical jobs return a
 lazily planned DataFrame.  Parameters that a real deployment would pass (a
-symbol, a date window) are keyword arguments with the defaults used by the
-dashboards.
+symbol, a date window, ``lake_root`` to write into an existing lakehouse
+instead of a fresh folder) are keyword arguments with the defaults used by
+the dashboards.
 """
 
 from __future__ import annotations
@@ -58,43 +59,46 @@ def _trades(spark, data_dir, millisecond=False):
     return trades_op.valid_trades(_raw(spark, data_dir, "trade_messages"), millisecond=millisecond)
 
 
-def _lake(spark, label) -> Lakehouse:
+def _lake(spark, label, lake_root: str | None = None) -> Lakehouse:
+    """The lakehouse a job writes to: ``lake_root`` when given, else a fresh run folder."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return Lakehouse(new_run_folder(spark, label))
+    return Lakehouse(lake_root) if lake_root else Lakehouse(new_run_folder(spark, label))
 
 
 # Silver -------------------------------------------------------------------
 
 
-def silver_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_bars(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Typed Silver bars, one per (ticker, date), latest arrival wins; written by month."""
-    lake = _lake(spark, "silver_bars")
+    lake = _lake(spark, "silver_bars", lake_root)
     path = lake.path("silver", "bars")
     facts.write_silver_bars(_silver_bars(spark, data_dir), path)
     return read_table(spark, path).select(*bars_op.SILVER_BAR_COLUMNS)
 
 
-def silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_observations(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Typed Silver observations, one per (series_id, date), latest document wins; written by month."""
-    lake = _lake(spark, "silver_observations")
+    lake = _lake(spark, "silver_observations", lake_root)
     path = lake.path("silver", "observations")
     frame = facts.silver_observations_frame(_raw(spark, data_dir, "series_payloads"), _raw(spark, data_dir, "series_catalog"))
     facts.write_silver_observations(frame, path)
     return read_table(spark, path).select(*obs_op.SILVER_OBSERVATION_COLUMNS)
 
 
-def silver_cube_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cube_observations(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Decoded cube cells, one per (dataset, geo, series_code, date), latest document wins."""
-    lake = _lake(spark, "silver_cubes")
+    lake = _lake(spark, "silver_cubes", lake_root)
     path = lake.path("silver", "cube_observations")
     facts.write_silver_cubes(facts.silver_cubes_frame(_raw(spark, data_dir, "cube_payloads")), path)
     return read_table(spark, path).select(*cubes_op.SILVER_CUBE_COLUMNS)
 
 
-def silver_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trades_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The trade topic streamed into Silver trades (checkpointed), read back once drained."""
-    lake = _lake(spark, "silver_trades")
+    lake = _lake(spark, "silver_trades", lake_root)
     path = lake.path("silver", "trades")
     q = trade_streams.start_silver_trades(
         stream_raw(spark, data_dir, "trade_messages"), path, lake.checkpoint("silver", "trades"), trigger="available_now"
@@ -106,9 +110,9 @@ def silver_trades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Gold ---------------------------------------------------------------------
 
 
-def gold_fact_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_market_daily(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Every ticker's daily bars keyed by (symbol, Date); only touched day partitions replaced."""
-    lake = _lake(spark, "fact_market_daily")
+    lake = _lake(spark, "fact_market_daily", lake_root)
     path = lake.path("gold", "fact_market_daily")
     facts.write_fact_market_daily(facts.fact_market_daily_frame(_raw(spark, data_dir, "price_bars")), path)
     return read_table(spark, path).select(
@@ -116,17 +120,17 @@ def gold_fact_market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_fact_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_macro(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The long indicator table (CPI as a yearly rate), written by month."""
-    lake = _lake(spark, "fact_macro")
+    lake = _lake(spark, "fact_macro", lake_root)
     path = lake.path("gold", "fact_macro")
     facts.write_fact_macro(_macro(spark, data_dir), path)
     return read_table(spark, path).select(*series_op.FACT_MACRO_COLUMNS)
 
 
-def gold_fact_market_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_fact_market_macro(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Monthly panel built from the two Gold tables (which must exist), written by month."""
-    lake = _lake(spark, "fact_market_macro")
+    lake = _lake(spark, "fact_market_macro", lake_root)
     daily_path = lake.path("gold", "fact_market_daily")
     macro_path = lake.path("gold", "fact_macro")
     facts.write_fact_market_daily(facts.fact_market_daily_frame(_raw(spark, data_dir, "price_bars")), daily_path)
@@ -138,14 +142,16 @@ def gold_fact_market_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_fact_macro_partition_refresh(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+def gold_fact_macro_partition_refresh(
+    spark: SparkSession, data_dir: str, year: int = 2025, lake_root: str | None = None
+) -> DataFrame:
     """Rebuild one year of the long indicator table without cutting the look-back.
 
     The whole history is planned (CPI's 12-row base may lie in earlier
     years); only output rows of the chosen year are written, replacing
     exactly those partitions of an existing table.
     """
-    lake = _lake(spark, "fact_macro_refresh")
+    lake = _lake(spark, "fact_macro_refresh", lake_root)
     path = lake.path("gold", "fact_macro")
     macro = _macro(spark, data_dir)
     facts.write_fact_macro(macro, path)
@@ -159,17 +165,17 @@ def indicator_monthly_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_op.monthly_indicators(_macro(spark, data_dir))
 
 
-def gold_intraday_candles_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_intraday_candles_batch(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Five-minute candles over all trades, written by hour."""
-    lake = _lake(spark, "candles_batch")
+    lake = _lake(spark, "candles_batch", lake_root)
     path = lake.path("gold", "fact_market_intraday")
     facts.write_candles(facts.candles_frame(_raw(spark, data_dir, "trade_messages")), path)
     return read_table(spark, path).select(*candles_op.CANDLE_COLUMNS)
 
 
-def gold_intraday_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_intraday_candles_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streaming five-minute candles (two-minute watermark, append) read back after draining."""
-    lake = _lake(spark, "candles_stream")
+    lake = _lake(spark, "candles_stream", lake_root)
     path = lake.path("gold", "fact_market_intraday")
     trades = trades_op.explode_trades(stream_raw(spark, data_dir, "trade_messages"))
     q = trade_streams.start_candles(trades, path, lake.checkpoint("gold", "candles"), trigger="available_now")
@@ -177,9 +183,9 @@ def gold_intraday_candles_stream(spark: SparkSession, data_dir: str) -> DataFram
     return read_table(spark, path).select(*candles_op.CANDLE_COLUMNS)
 
 
-def trade_stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_stream_chain(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Topic -> Bronze -> Silver trades -> candles, each hop its own table and checkpoint."""
-    lake = _lake(spark, "trade_chain")
+    lake = _lake(spark, "trade_chain", lake_root)
     bronze, silver, gold = (lake.path("bronze", "trades"), lake.path("silver", "trades"), lake.path("gold", "candles"))
     q1 = trade_streams.start_bronze_trades(
         stream_raw(spark, data_dir, "trade_messages"), bronze, lake.checkpoint("bronze", "trades"), trigger="available_now"
@@ -199,9 +205,9 @@ def trade_stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, gold).select(*candles_op.CANDLE_COLUMNS)
 
 
-def bronze_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_trade_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The topic ingested into Bronze: prefixed envelope, decoded payload, ingestion time."""
-    lake = _lake(spark, "bronze_trades")
+    lake = _lake(spark, "bronze_trades", lake_root)
     path = lake.path("bronze", "trades")
     q = trade_streams.start_bronze_trades(
         stream_raw(spark, data_dir, "trade_messages"), path, lake.checkpoint("bronze", "trades"), trigger="available_now"
@@ -212,9 +218,9 @@ def bronze_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_to_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_to_panel_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Raw inputs through landing, Bronze, Silver and Gold to the monthly panel."""
-    lake = _lake(spark, "refresh")
+    lake = _lake(spark, "refresh", lake_root)
     raw = {
         "price_bars": stream_raw(spark, data_dir, "price_bars"),
         "series_payloads": stream_raw(spark, data_dir, "series_payloads"),
@@ -226,14 +232,14 @@ def raw_to_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_tables(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Create the bronze, silver and gold namespaces (idempotent) and register tables in them.
 
     The Silver bars and observations are built from the raw tables and
     registered in the silver namespace; the result lists the registered
     tables with their row counts, read back through the catalog.
     """
-    lake = _lake(spark, "layers")
+    lake = _lake(spark, "layers", lake_root)
     tables.create_layers(spark, lake)
     tables.create_layers(spark, lake)
     bars_path = lake.path("silver", "bars")
@@ -377,17 +383,17 @@ def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tradestats.late_trades(_trades(spark, data_dir), 120)
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Topic records yielding no trades, with the reason, written to a quarantine table."""
-    lake = _lake(spark, "quarantine")
+    lake = _lake(spark, "quarantine", lake_root)
     path = lake.path("bronze", "quarantine")
     tables.write_table(tradestats.quarantine(_raw(spark, data_dir, "trade_messages")), path, mode="overwrite")
     return read_table(spark, path)
 
 
-def trade_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_message_dedup(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Streaming removal of messages produced twice, one row per distinct payload."""
-    lake = _lake(spark, "message_dedup")
+    lake = _lake(spark, "message_dedup", lake_root)
     path = lake.path("silver", "message_copies")
     q = trade_streams.start_message_dedup(
         stream_raw(spark, data_dir, "trade_messages"), path, lake.checkpoint("silver", "message_copies"), trigger="available_now"
@@ -399,35 +405,37 @@ def trade_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landing and Bronze ----------------------------------------------------------
 
 
-def land_series_payloads(spark: SparkSession, data_dir: str, datasets=None) -> DataFrame:
+def land_series_payloads(
+    spark: SparkSession, data_dir: str, datasets=None, lake_root: str | None = None
+) -> DataFrame:
     """Observation and cube documents landed as JSON lines by source, dataset and arrival day."""
-    lake = _lake(spark, "land_documents")
+    lake = _lake(spark, "land_documents", lake_root)
     root = f"{lake.root}/landing"
     docs = landing.documents(_raw(spark, data_dir, "series_payloads"), _raw(spark, data_dir, "cube_payloads"))
     landing.land_documents(docs, root, datasets)
     return landing.read_landed_documents(spark, root)
 
 
-def land_bar_files(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
+def land_bar_files(spark: SparkSession, data_dir: str, tickers=None, lake_root: str | None = None) -> DataFrame:
     """Bar frames landed as Parquet by ticker and arrival day."""
-    lake = _lake(spark, "land_bars")
+    lake = _lake(spark, "land_bars", lake_root)
     root = f"{lake.root}/landing/bars"
     landing.land_bars(_raw(spark, data_dir, "price_bars"), root, tickers)
     return landing.read_landed_bars(spark, root)
 
 
-def land_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_trade_messages(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Valid trade messages appended as JSON lines by arrival day (streamed, checkpointed)."""
-    lake = _lake(spark, "land_trades")
+    lake = _lake(spark, "land_trades", lake_root)
     root = f"{lake.root}/landing"
     q = landing.land_trade_stream(stream_raw(spark, data_dir, "trade_messages"), root, lake.checkpoint("bronze", "landing_trades"))
     q.awaitTermination()
     return landing.read_landed_trades(spark, root).select("partition", "offset", "timestamp", "payload")
 
 
-def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_json_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Landed documents ingested incrementally into Bronze with lineage (drain and stop)."""
-    lake = _lake(spark, "bronze_documents")
+    lake = _lake(spark, "bronze_documents", lake_root)
     path = lake.path("bronze", "documents")
     docs = landing.documents(stream_raw(spark, data_dir, "series_payloads"), stream_raw(spark, data_dir, "cube_payloads"))
     rows = ingest_src.with_lineage(docs.select("dataset", "source_file", "body"), F.col("source_file"))
@@ -435,9 +443,9 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path).select("dataset", "_source_file", "body", "_ingested_at")
 
 
-def bronze_bar_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_bar_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Landed bar files ingested incrementally into Bronze with lineage (drain and stop)."""
-    lake = _lake(spark, "bronze_bars")
+    lake = _lake(spark, "bronze_bars", lake_root)
     path = lake.path("bronze", "bars")
     bars = stream_raw(spark, data_dir, "price_bars")
     rows = ingest_src.with_lineage(bars.drop("landed_at"), F.col("source_file")).drop("source_file")
