@@ -209,7 +209,6 @@ def near_duplicates(
     and are kept.  Rows that repeat an id are one document: links of any of
     their texts count for it.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     plain = docs.select(F.col(id_col).cast("long").alias("row_doc"), F.col(text_col).alias("row_text"))
     sketches = written(plain.mapInArrow(_sketcher(shingle_words), _SKETCH_SCHEMA), "sketches")
 
@@ -270,6 +269,18 @@ def near_duplicates(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the least id; all columns stay.
+
+    Takes the options of ``near_duplicates``.  Of rows that repeat an id one
+    stays; rows without an id all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, **options)
+    kept = found.where(F.col("kept") & F.col(id_col).isNotNull()).select(id_col).distinct()
+    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
+    return named.unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on three-word shingles at a similarity of 85 %."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
