@@ -174,7 +174,8 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     for source, target in targets.items():
         own = [r for r in rows if r[1] == source]
         assert sum(r[2] for r in own) == own[0][3]
-        assert abs(sum(r[5] for r in own) - target) <= 128
+        # Slots round to half a block; the short last block of a stream may come up in each of three passes.
+        assert abs(sum(r[5] for r in own) - target) <= 32 + 3 * 63
     assert all(r[5] <= 3 * r[2] for r in rows)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns

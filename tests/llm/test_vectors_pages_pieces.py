@@ -98,10 +98,10 @@ def test_page_text_keeps_the_article_only(spark):
     words = "This is the text of a page that has no article element but it reads like one, and it is long."
     plain = f"<div><p>{words}</p><p>Yes.</p><p>{words}</p></div><div><a href=1>one link</a> <a href=2>another link</a></div>"
     assert main_text(around.format(plain)) == f"{words}\nYes.\n{words}"
-    odd = [None, "", "just text", "<p>cut off <b", "<p>" + "word " * 50_000, "<style>p{}</style>", "a<!-- <p>b -->c"]
+    odd = [None, "", "just text", "<p>cut off <b", "<p>" + "the word " * 50_000, "<style>p{}</style>", "a<!-- <p>b -->c"]
     rows = spark.createDataFrame([(i, page, "t") for i, page in enumerate(odd)], "page_id long, html string, text string")
     found = [r.text for r in rows.withColumn("text", page_text(rows.html)).orderBy("page_id").collect()]
-    assert found == ["", "", "just text", "cut off", ("word " * 50_000).strip(), "", "ac"]
+    assert found == ["", "", "just text", "cut off", ("the word " * 50_000).strip(), "", "ac"]
 
 
 def test_pieces_equal_the_library(spark):
