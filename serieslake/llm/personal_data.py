@@ -262,8 +262,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind):
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
     plain = F.filter("spans", lambda span: ~span.disguised)
-    counts = [F.size(F.filter(plain, lambda span, k=kind: span.kind == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [count(kind) for kind in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
