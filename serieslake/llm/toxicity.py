@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ MAX_POSITIVE, MAX_UNLABELLED = 10_000, 20_000
 LEAST_SHARE, LEAST_DEVIATION = 0.02, 4
 #: Besides each word, its beginnings of these lengths (in bytes) are features, which gathers inflected forms.
 STEM_BYTES = (4, 5, 6)
+_ROWS_AT_ONCE = 500
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(0x80, 0x100)]] = True
@@ -153,9 +155,10 @@ def train_nnpu(
 
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        features, starts = word_features(batch["row_text"])
-        lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(features, pa.int32()))
-        yield pa.RecordBatch.from_arrays([lists], ["features"])
+        for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            features, starts = word_features(batch["row_text"].slice(at, _ROWS_AT_ONCE))
+            lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(features, pa.int32()))
+            yield pa.RecordBatch.from_arrays([lists], ["features"])
 
 
 def _sample(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,10 +199,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "scor
 
     @F.pandas_udf("double")
     def score(texts):
-        weights, bias = shared.value
-        import pandas as pd
-
-        return pd.Series(ToxicityModel(weights, bias).scores(*word_features(pa.Array.from_pandas(texts, type=pa.string()))))
+        model = ToxicityModel(*shared.value)
+        column = pa.Array.from_pandas(texts, type=pa.string())
+        parts = [column.slice(at, _ROWS_AT_ONCE) for at in range(0, len(column), _ROWS_AT_ONCE)]
+        return pd.Series(np.concatenate([np.zeros(0), *(model.scores(*word_features(part)) for part in parts)]))
 
     return docs.withColumn(score_col, score(F.col("text").cast("string")))
 
