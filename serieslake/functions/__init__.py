@@ -1,33 +1 @@
 """Scalar column helpers (dates, casts, ratios, cube offsets)."""
-
-from serieslake.functions.columns import (
-    calendar_parts,
-    epoch_millis,
-    epoch_millis_to_second,
-    invert_index,
-    month_number,
-    parse_iso_date,
-    parse_month,
-    percent_change,
-    ratio_minus_one,
-    struct_to_map,
-    to_double,
-    unravel_offset,
-    utc_midnight,
-)
-
-__all__ = [
-    "calendar_parts",
-    "epoch_millis",
-    "epoch_millis_to_second",
-    "invert_index",
-    "month_number",
-    "parse_iso_date",
-    "parse_month",
-    "percent_change",
-    "ratio_minus_one",
-    "struct_to_map",
-    "to_double",
-    "unravel_offset",
-    "utc_midnight",
-]

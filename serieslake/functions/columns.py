@@ -40,8 +40,9 @@ def parse_month(text) -> Column:
 
 
 def to_double(text) -> Column:
-    """Numeric text to double; anything else (``"."``, empty) gives NULL instead of failing."""
-    return _col(text).try_cast("double")
+    """Plain decimal text to double; anything else (``"."``, ``"NaN"``, ``"1d"``, empty) gives NULL instead of failing."""
+    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return F.when(_col(text).rlike(number), _col(text).try_cast("double"))
 
 
 def epoch_millis(ms) -> Column:

@@ -134,16 +134,12 @@ def revision_report(payloads: DataFrame) -> DataFrame:
 
     Per (series_id, date): the value of the earliest and the latest document
     holding a non-NULL value (last element within a document), the number of
-    distinct values, and the revision between first and last.
+    distinct values over all elements, and the revision between first and last.
     """
     obs = explode_observations(payloads).filter(F.col("value").isNotNull() & F.col("date").isNotNull())
-    per_doc = latest_per_key(
-        obs, ["series_id", "date", "source_file"], [F.col("pos").desc()]
-    )
-    order = F.struct("landed_at", "source_file")
-    grouped = per_doc.groupBy("series_id", "date").agg(
-        F.min_by("value", order).alias("first_value"),
-        F.max_by("value", order).alias("last_value"),
+    grouped = obs.groupBy("series_id", "date").agg(
+        F.min_by("value", F.struct("landed_at", "source_file", -F.col("pos"))).alias("first_value"),
+        F.max_by("value", F.struct("landed_at", "source_file", "pos")).alias("last_value"),
         F.count_distinct("value").alias("versions"),
     )
     return grouped.filter(F.col("versions") > 1).select(

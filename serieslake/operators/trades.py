@@ -14,19 +14,6 @@ from serieslake.functions.columns import calendar_parts, epoch_millis, epoch_mil
 from serieslake.sources.messages import RECORD_KEY, decode_payload
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """Batch removal of repeated reads: one row per (topic, partition, offset).
-
-    A repeated read is an identical row, so a plain ``distinct`` over the
-    columns later steps need removes it.  With every column a grouping key
-    and no aggregate buffer, Spark plans a hash aggregation (combining
-    repeats inside each task first) instead of sorting the raw records, and
-    the shuffle key includes the offset, so it spreads evenly whatever the
-    symbol mix.
-    """
-    return records.select(*RECORD_KEY, "timestamp", "value").distinct()
-
-
 def explode_trades(records: DataFrame) -> DataFrame:
     """One row per element of ``data`` of records whose type is ``"trade"``.
 
@@ -60,11 +47,13 @@ def valid_trades(records: DataFrame, *, millisecond: bool = False) -> DataFrame:
 
     ``trade_timestamp`` is ``t`` truncated to the second, or kept to the
     millisecond with ``millisecond=True``.  Batch input is deduplicated here;
-    streaming callers deduplicate inside their stateful step instead.
+    streaming callers deduplicate inside their stateful step instead.  A
+    repeated read is an identical row, so its trades are too: they are removed
+    after decoding, which keeps the message text out of the shuffle.
     """
-    if not records.isStreaming:
-        records = distinct_records(records)
     trades = explode_trades(records)
+    if not records.isStreaming:
+        trades = trades.distinct()
     ts = epoch_millis(F.col("t")) if millisecond else epoch_millis_to_second(F.col("t"))
     return trades.withColumn("trade_timestamp", ts)
 

@@ -177,28 +177,43 @@ def run_silver(
 ) -> DataFrame:
     """Bronze to Silver for one dataset with its registered ``silver`` transform.
 
-    Reads the whole Bronze table (a backfill narrows it with ``partitions``,
-    a filter spec on Bronze columns), applies the transform named
-    ``dataset`` (extra inputs such as the catalog follow in ``args``) and
-    replaces the Silver partitions it produces.  Vintages are resolved over
-    everything read, so a rerun rewrites the same rows.
+    Reads the whole Bronze table, applies the transform named ``dataset``
+    (extra inputs such as the catalog follow in ``args``) and replaces the
+    Silver partitions it produces.  A backfill names the changed input with
+    ``partitions``, a filter spec on Bronze columns: only the Silver months
+    that this input falls in are replaced, each rebuilt from all of Bronze, so
+    the other rows of these months stay.
     """
     writer = SILVER_WRITERS.get(dataset)
     if writer is None:
         raise KeyError(f"no Silver table layout for {dataset!r}")
-    bronze = tables.scan(spark, lake, layer="bronze", dataset=source_dataset or dataset, filters=partitions)
-    out = get_transform("silver", dataset)(bronze, *args)
+    bronze = tables.scan(spark, lake, layer="bronze", dataset=source_dataset or dataset)
+    transform = get_transform("silver", dataset)
+    out = transform(bronze, *args)
+    if partitions:
+        changed = transform(tables.filter_by_spec(bronze, partitions), *args)
+        out = out.join(tables.touched_partitions(changed, facts.SILVER_PARTITIONS), list(facts.SILVER_PARTITIONS), "left_semi")
     writer(out, lake.path("silver", dataset))
     return read_table(spark, lake.path("silver", dataset))
 
 
-def run_gold(spark: SparkSession, lake: Lakehouse, name: str, sources: dict[str, tuple[str, str]], writer) -> DataFrame:
+def run_gold(
+    spark: SparkSession,
+    lake: Lakehouse,
+    name: str,
+    sources: dict[str, tuple[str, str]],
+    writer,
+    *,
+    partitions: dict | None = None,
+) -> DataFrame:
     """Several Silver or Gold tables into one Gold table with a registered transform.
 
     ``sources`` maps the transform's argument names to ``(layer, dataset)``;
-    a missing input table raises before anything is written.
+    a missing input table raises before anything is written.  ``partitions``
+    (a filter spec on the Gold columns) limits which rows are replaced; the
+    inputs are read whole, so values that look back stay right.
     """
     frames = {arg: tables.scan(spark, lake, layer=layer, dataset=ds) for arg, (layer, ds) in sources.items()}
-    out = apply_transform(frames, "gold", name)
+    out = tables.filter_by_spec(apply_transform(frames, "gold", name), partitions)
     writer(out, lake.path("gold", name))
     return read_table(spark, lake.path("gold", name))

@@ -23,6 +23,7 @@ from serieslake.session import new_run_folder
 from serieslake.sinks import tables
 from serieslake.sinks.tables import Lakehouse, read_table
 from serieslake.sources import ingest as ingest_src, landing
+from serieslake.sources.messages import quarantine_reason
 from serieslake.sources.raw import read_raw, stream_raw
 from serieslake.streaming import trades as trade_streams
 
@@ -384,10 +385,15 @@ def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Topic records yielding no trades, with the reason, written to a quarantine table."""
+    """Topic records yielding no trades, with the reason, in a quarantine table; the others go on to Bronze."""
     lake = _lake(spark, "quarantine", lake_root)
     path = lake.path("bronze", "quarantine")
-    tables.write_table(tradestats.quarantine(_raw(spark, data_dir, "trade_messages")), path, mode="overwrite")
+    records = _raw(spark, data_dir, "trade_messages")
+    tables.write_table(tradestats.quarantine(records), path, mode="overwrite")
+    usable = trade_streams.bronze_trades(records.filter(quarantine_reason("value").isNull()))
+    tables.write_table(
+        usable, lake.path("bronze", "usable_trades"), mode="overwrite", partition_by=trade_streams.BRONZE_TRADE_PARTITIONS
+    )
     return read_table(spark, path)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,11 +54,8 @@ def register_table(spark: SparkSession, layer: str, name: str, path: str) -> Non
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    try:
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{layer}.{name}")):
         spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
-    except Exception:
-        # Unpartitioned tables have nothing to recover.
-        pass
 
 
 def read_table(
@@ -82,6 +81,16 @@ def read_table(
     return reader.parquet(path)
 
 
+def existing_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; without ``schema`` it has the columns of all files."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path) if schema else read_table(spark, path, merge_schema=True)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def stream_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """A table folder as a streaming source (new files only, tracked by the checkpoint)."""
     if schema is None:
@@ -159,21 +168,14 @@ def touched_partitions(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.select(*partition_cols).distinct()
 
 
-def cluster_for_write(df: DataFrame, partition_by, within=()) -> DataFrame:
-    """Range-partition rows by the output partition columns before a partitioned write.
+def cluster_for_write(df: DataFrame, partition_by) -> DataFrame:
+    """Gather the rows of each output partition before a partitioned write.
 
-    Each write task then receives a contiguous run of partition values, so a
-    partition folder gets one file (two at a task boundary) instead of one
-    per task.  The range bounds come from a sample, and ``within`` (for
-    example the table key) lets a partition value that holds a large share
-    of the rows be split over several tasks instead of landing on one.  The
-    task count is the session's ``spark.sql.shuffle.partitions``.
+    A partition folder then gets one file instead of one per task.  Adaptive
+    execution sizes the tasks: it splits a partition value that holds a large
+    share of the rows and merges small ones.
     """
-    if df.isStreaming:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in (*partition_by, *within)]
-    return df.repartitionByRange(n, *keys)
+    return df if df.isStreaming else df.hint("rebalance", *partition_by)
 
 
 def write_table(
@@ -183,14 +185,13 @@ def write_table(
     mode: str = "append",
     partition_by: list[str] | tuple[str, ...] = (),
     options: dict | None = None,
-    within: tuple[str, ...] = (),
 ) -> str:
-    """Append (default) or overwrite a Parquet table; caller options override defaults."""
+    """Append (default) to a Parquet table or replace all of it; caller options override defaults."""
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")
     if partition_by:
-        df = cluster_for_write(df, partition_by, within)
-    writer = df.write.mode(mode)
+        df = cluster_for_write(df, partition_by)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     for key, value in (options or {}).items():
@@ -203,12 +204,13 @@ def _observed_rows(seen: Observation) -> int:
     """Rows counted by an observation; a write that ran no task reports no metrics."""
     try:
         return int(seen.get.get("rows") or 0)
-    except Exception:
+    except Py4JJavaError:
+        # The write is over by now; only its metrics can be missing.
         return 0
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...], within: tuple[str, ...] = ()
+    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]
 ) -> str:
     """Overwrite only the partitions present in ``df``; all others keep their files.
 
@@ -229,7 +231,7 @@ def replace_partitions(
     # leaves the table untouched.
     seen = Observation("replace_partitions")
     (
-        cluster_for_write(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by, within)
+        cluster_for_write(df.observe(seen, F.count(F.lit(1)).alias("rows")), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -249,12 +251,9 @@ def append_merging_schema(df: DataFrame, path: str, *, partition_by=()) -> str:
     error, found by reading the merged schema before writing.
     """
     spark = df.sparkSession
-    try:
-        existing = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception:
-        existing = None
+    existing = existing_table(spark, path)
     if existing is not None:
-        old = {f.name.lower(): f.dataType for f in existing.fields}
+        old = {f.name.lower(): f.dataType for f in existing.schema.fields}
         for f in df.schema.fields:
             prev = old.get(f.name.lower())
             if prev is not None and prev != f.dataType:
@@ -262,6 +261,54 @@ def append_merging_schema(df: DataFrame, path: str, *, partition_by=()) -> str:
     return write_table(df, path, mode="append", partition_by=partition_by)
 
 
+def append_once(batch: DataFrame, path: str, keys: tuple[str, ...], partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
+    """Append the rows of a micro-batch whose keys the table doesn't hold yet.
+
+    However late a row arrives it is kept, and a record that is read twice or a
+    batch that is replayed adds nothing.  A key always falls into the same
+    partition, so only the partitions that the batch touches are read.  The
+    table must not be the sink of a file stream, whose log would hide the rows.
+    """
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(list(keys)).persist()
+    try:
+        fresh = batch
+        table = existing_table(spark, path, batch.schema, fmt)
+        if table is not None:
+            columns = list(dict.fromkeys((*keys, *partition_by)))
+            held = table.select(*(F.col(c).alias(f"held_{c}") for c in columns))
+            touched = batch.select(*partition_by).distinct()
+            held = held.join(touched, [F.col(f"held_{c}").eqNullSafe(F.col(c)) for c in partition_by], "left_semi")
+            fresh = batch.join(held, [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in columns], "left_anti")
+        cluster_for_write(fresh, partition_by).write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
+    finally:
+        batch.unpersist()
+
+
+def start_append_once(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    keys: tuple[str, ...],
+    partition_by: tuple[str, ...],
+    *,
+    fmt: str = "parquet",
+    query_name: str | None = None,
+    trigger: str = "continuous",
+    processing_time: str = "1 minute",
+) -> StreamingQuery:
+    """Start a stream that adds each key once (see ``append_once``); triggers as in ``start_stream``."""
+    if trigger not in ("continuous", "available_now"):
+        raise ValueError(f"unknown trigger {trigger!r}")
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: append_once(batch, path, keys, partition_by, fmt)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    when = {"availableNow": True} if trigger == "available_now" else {"processingTime": processing_time}
+    return writer.trigger(**when).start()
+
+
 def start_stream(
     df: DataFrame,
     path: str,

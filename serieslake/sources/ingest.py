@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from serieslake.sinks.tables import drain
+from serieslake.sinks.tables import drain, existing_table
 
 
 def with_lineage(df: DataFrame, source_file=None) -> DataFrame:
@@ -82,11 +82,9 @@ def ingest_parquet_files(spark: SparkSession, landing: str, table_path: str, che
     landed, fixed before the stream starts (a running file stream cannot
     change schema); older Bronze files read new columns as NULL.
     """
-    try:
-        known = spark.read.option("mergeSchema", "true").parquet(table_path).schema
-        known = StructType([f for f in known.fields if f.name not in ("_source_file", "_ingested_at", "ingest_date")])
-    except Exception:
-        known = None
+    table = existing_table(spark, table_path)
+    lineage = ("_source_file", "_ingested_at", "ingest_date")
+    known = None if table is None else StructType([f for f in table.schema.fields if f.name not in lineage])
     schema = evolved_schema(spark, landing, known)
     files = stream_landed_parquet(spark, landing, schema)
     return ingest(with_lineage(files), table_path, checkpoint)

@@ -33,11 +33,12 @@ def stream_raw(spark: SparkSession, root: str, name: str, **options) -> DataFram
     """The same raw table as a streaming file source.
 
     The schema is taken from the files once (a footer read, no data scan) and
-    then fixed, as a file stream requires.  ``pathGlobFilter`` selects the
-    table's files inside the folder, so other tables next to it are ignored.
+    then fixed, as a file stream requires; files that land in a table's folder
+    later are picked up.  The table is named by a glob that matches it alone,
+    because a file stream takes a folder or a glob but not a single file.
     """
     schema = spark.read.parquet(raw_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")

@@ -149,7 +149,7 @@ def test_observation_vintages_and_non_numeric_values(spark):
     got = {(r.date.isoformat(), r.value, r._source_file) for r in obs_op.normalize_observations(pay, catalog).collect()}
     assert got == {("2024-01-01", 3.0, "b"), ("2024-01-02", None, "a")}
     rev = obs_op.revision_report(pay).collect()
-    assert [(r.first_value, r.last_value, r.versions, r.revision) for r in rev] == [(1.0, 3.0, 2, 2.0)]
+    assert [(r.first_value, r.last_value, r.versions, r.revision) for r in rev] == [(1.0, 3.0, 3, 2.0)]
 
 
 def _cube_body(geo_index, time_index, values, status=None):
@@ -215,15 +215,14 @@ def test_panel_month_end_returns_and_indicators(spark):
 
 def test_filter_by_spec(spark):
     df = spark.createDataFrame(
-        [Row(col1=None, col2="x", col3="z"), Row(col1="v", col2="y", col3="z"),
-         Row(col1=None, col2="y", col3="z"), Row(col1="u", col2="x", col3="n")],
-        "col1 string, col2 string, col3 string")
-    got = tables.filter_by_spec(df, {"col1": None, "col2": ["x", "y"], "col3": "z"}).collect()
-    assert [(r.col2) for r in got] == ["x", "y"]
-    assert tables.filter_by_spec(df, {"COL3": "n"}).count() == 1
-    assert tables.filter_by_spec(df, {}).count() == 4
-    with pytest.raises(ValueError, match="c9"):
-        tables.filter_by_spec(df, {"c9": 1})
+        [("KORB", "XA", None), ("KORB", None, None), ("KORB", "XA", None), ("VELT", "XA", None), ("KORB", "XB", 4.5), ("KORB", "XC", None)],
+        "ticker string, venue string, close double")
+    got = tables.filter_by_spec(df, {"ticker": "KORB", "venue": ["XA", "XB", None], "close": None}).collect()
+    assert [(r.ticker, r.venue) for r in got] == [("KORB", "XA"), ("KORB", "XA")]
+    assert tables.filter_by_spec(df, {"VENUE": "XC"}).count() == 1
+    assert tables.filter_by_spec(df, {}).count() == df.count()
+    with pytest.raises(ValueError, match="isin"):
+        tables.filter_by_spec(df, {"isin": 1})
 
 
 def test_replace_partitions_keeps_untouched_and_rejects_bad_input(spark, scratch):
@@ -250,14 +249,14 @@ def test_merge_schema_append(spark, scratch):
 
 def test_land_documents_round_trip_and_selection(spark, scratch):
     docs = spark.createDataFrame([
-        Row(source="fred", dataset="NVDA", landed_at=datetime(2020, 5, 6, 12), source_file="f", body='{"a": 1, "b": "x"}'),
+        Row(source="fred", dataset="RXKORBM", landed_at=datetime(2023, 11, 30, 23, 59), source_file="f", body='{"n": [1, null]}'),
         Row(source="fred", dataset="OTHER", landed_at=datetime(2020, 5, 7, 12), source_file="g", body='{"a": 2}'),
     ])
     root = f"{scratch}/landing"
-    landing.land_documents(docs, root, ["NVDA", "UNKNOWN"])
-    landing.land_documents(docs, root, ["NVDA"])
+    landing.land_documents(docs, root, ["RXKORBM", "UNKNOWN"])
+    landing.land_documents(docs, root, ["RXKORBM"])
     got = [tuple(r) for r in landing.read_landed_documents(spark, root).collect()]
-    assert got == [("fred", "NVDA", "2020", "05", "06", '{"a": 1, "b": "x"}')]
+    assert got == [("fred", "RXKORBM", "2023", "11", "30", '{"n": [1, null]}')]
     assert landing.land_documents(docs, f"{scratch}/none", []) is None
 
 
@@ -364,11 +363,11 @@ def test_message_decoding_formats(spark):
 
 def test_replace_partitions_with_quoted_and_null_string_keys(spark, scratch):
     path = f"{scratch}/keys"
-    rows = [("2020", "1", 1), ("2021", None, 2), ("O'R", "3", 3)]
+    rows = [("a=b", "x/y", 1), ("KORB", None, 2), ("l'or", "ü", 3), ("l'or", "z", 4)]
     df = spark.createDataFrame(rows, "y string, m string, v long")
     tables.replace_partitions(df, path, ["y", "m"])
-    tables.replace_partitions(spark.createDataFrame([("O'R", "3", 9)], "y string, m string, v long"), path, ["y", "m"])
+    tables.replace_partitions(spark.createDataFrame([("l'or", "ü", 9)], "y string, m string, v long"), path, ["y", "m"])
     got = {(r.y, r.m, r.v) for r in spark.read.schema("v long, y string, m string").parquet(path).collect()}
-    assert got == {("2020", "1", 1), ("2021", None, 2), ("O'R", "3", 9)}
+    assert got == {("a=b", "x/y", 1), ("KORB", None, 2), ("l'or", "ü", 9), ("l'or", "z", 4)}
     keys = {(r.y, r.m) for r in tables.touched_partitions(df, ["y", "m"]).collect()}
-    assert keys == {("2020", "1"), ("2021", None), ("O'R", "3")}
+    assert keys == {("a=b", "x/y"), ("KORB", None), ("l'or", "ü"), ("l'or", "z")}
