@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm.stages import read_table, whole_groups, written
+from serieslake.llm.stages import read_table, whole_groups
 from serieslake.llm.textscan import Fingerprints, mix, utf8_column
 
 #: Length of the substrings that serve as anchors.  Longer ones are rarer in unrelated texts but denser.
@@ -88,8 +88,11 @@ def _spread(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return mix(values ^ mix(docs.astype(np.uint64) + np.uint64(5)))
 
 
-def _anchor_rows(min_bytes: int):
-    """(key, anchor, document, settled) per distinct anchor of a document."""
+_ANCHORS = "bucket long, anchors array<long>, docs array<long>, settled array<boolean>"
+
+
+def _anchor_rows(min_bytes: int, buckets: int):
+    """The distinct anchors of each document, dealt to buckets; one row per bucket holds those of many documents."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,10 +106,15 @@ def _anchor_rows(min_bytes: int):
                 fresh[1:] = (anchors[1:] != anchors[:-1]) | (docs[1:] != docs[:-1])
                 anchors, docs = anchors[fresh], docs[fresh]
                 first, several = _firsts(anchors, docs)
-                keys = np.where(docs == first, anchors, _spread(anchors, docs))
+                keys = np.where(docs == first, mix(anchors), _spread(anchors, docs))
+                bucket = (keys % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                used, starts = np.unique(bucket[order], return_index=True)
+                cuts = pa.array(np.append(starts, len(order)), pa.int32())
+                columns = (anchors[order].view(np.int64), docs[order], several[order])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(anchors.view(np.int64)), pa.array(docs), pa.array(several)],
-                    ["key", "anchor", "row_doc", "settled"],
+                    [pa.array(used), *(pa.ListArray.from_arrays(cuts, pa.array(column)) for column in columns)],
+                    ["bucket", "anchors", "docs", "settled"],
                 )
 
     return rows
@@ -114,19 +122,27 @@ def _anchor_rows(min_bytes: int):
 
 def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the anchors that several documents have."""
-    for table, starts in whole_groups(batches, ["key"], target_bytes=4 << 20):
-        docs, settled = table["row_doc"].to_numpy(), table["settled"].to_numpy(zero_copy_only=False)
-        sizes = np.diff(starts)
-        several = np.minimum.reduceat(docs, starts[:-1]) != np.maximum.reduceat(docs, starts[:-1])
-        kept = np.flatnonzero(settled | np.repeat(several, sizes))
-        yield from table.select(["row_doc", "anchor"]).take(pa.array(kept)).to_batches()
+    for table, _ in whole_groups(batches, ["bucket"], target_bytes=2 << 20):
+        anchors, docs, settled = (
+            table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("anchors", "docs", "settled")
+        )
+        if len(anchors):
+            _, several = _firsts(anchors, docs)
+            kept = settled | several
+            yield pa.RecordBatch.from_arrays([pa.array(docs[kept]), pa.array(anchors[kept])], ["row_doc", "anchor"])
+
 
+_PIECES = (
+    "bucket long, docs array<long>, text_keys array<long>, starts array<int>, lengths array<int>,"
+    " settled array<boolean>, text binary"
+)
 
-_PIECES = "key long, row_doc long, text_key long, start long, piece binary, settled boolean"
 
+def _shared_pieces(min_bytes: int, buckets: int):
+    """The pieces of text around the shared anchors of each document, dealt to buckets by anchor.
 
-def _shared_pieces(min_bytes: int):
-    """The pieces of text around the shared anchors of each document."""
+    Pieces that another document of the task settles go without their text.
+    """
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,22 +161,22 @@ def _shared_pieces(min_bytes: int):
                 whole = Fingerprints(data).of(starts, stops) if len(data) else anchors
                 first, _ = _firsts(whole, docs)
                 settled = docs > first
-                keys = np.where(settled, _spread(whole, docs), anchors)
+                keys = np.where(settled, _spread(whole, docs), mix(anchors))
+                bucket = (keys % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                used, cuts = np.unique(bucket[order], return_index=True)
+                ends = np.append(cuts, len(order))
+                columns = (docs, text_keys, (starts - offsets[row]).astype(np.int32), (stops - starts).astype(np.int32), settled)
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(c[order])) for c in columns]
                 raw = data.tobytes()
                 pieces = [
-                    (stop - start).to_bytes(4, "little") if done else raw[start:stop]
-                    for start, stop, done in zip(starts.tolist(), stops.tolist(), settled.tolist(), strict=True)
+                    b"" if done else raw[start:stop]
+                    for start, stop, done in zip(starts[order].tolist(), stops[order].tolist(), settled[order].tolist(), strict=True)
                 ]
+                texts = [b"".join(pieces[low:high]) for low, high in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(keys.view(np.int64)),
-                        pa.array(docs),
-                        pa.array(text_keys),
-                        pa.array(starts - offsets[row]),
-                        pa.array(pieces, pa.binary()),
-                        pa.array(settled),
-                    ],
-                    ["key", "row_doc", "text_key", "start", "piece", "settled"],
+                    [pa.array(used), *lists, pa.array(texts, pa.binary())],
+                    ["bucket", "docs", "text_keys", "starts", "lengths", "settled", "text"],
                 )
 
     return rows
@@ -236,36 +252,37 @@ def _repeat_spans(min_bytes: int):
     """Byte ranges of each document that also stand in a document with a smaller id."""
 
     def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["key"], target_bytes=8 << 20):
-            settled = table["settled"].to_numpy(zero_copy_only=False)
-            docs, keys, starts = table["row_doc"].to_numpy(), table["text_key"].to_numpy(), table["start"].to_numpy()
-            column = table["piece"].combine_chunks()
-            done = np.flatnonzero(settled)
-            lengths = np.frombuffer(b"".join(column.take(pa.array(done)).to_pylist()), "<u4").astype(np.int64)
-            out = [(docs[done], keys[done], starts[done], lengths)]
-            rest = np.flatnonzero(~settled)
-            if len(rest):
-                data, offsets = utf8_column(column.take(pa.array(rest)).cast(pa.large_binary()))
+        for table, _ in whole_groups(batches, ["bucket"], target_bytes=1 << 20):
+            docs, keys, starts, lengths, settled = (
+                table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+                for name in ("docs", "text_keys", "starts", "lengths", "settled")
+            )
+            out = [(docs[settled], keys[settled], starts[settled], lengths[settled])]
+            docs, keys, starts, lengths = (values[~settled] for values in (docs, keys, starts, lengths))
+            if len(docs):
+                data, _ = utf8_column(table["text"])
+                offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
                 whole = Fingerprints(data).of(offsets[:-1], offsets[1:])
-                first, _ = _firsts(whole, docs[rest])
-                copied = np.flatnonzero(docs[rest] > first)
-                out.append((docs[rest[copied]], keys[rest[copied]], starts[rest[copied]], np.diff(offsets)[copied]))
-                fresh = np.flatnonzero(docs[rest] == first)
+                first, _ = _firsts(whole, docs)
+                copied = docs > first
+                out.append((docs[copied], keys[copied], starts[copied], lengths[copied]))
+                fresh = np.flatnonzero(~copied)
                 distinct = fresh[np.unique(whole[fresh], return_index=True)[1]]
-                data, offsets = utf8_column(column.take(pa.array(rest[distinct])).cast(pa.large_binary()))
-                repeat, text, place, length = maximal_repeats(data, offsets, min_bytes)
+                pieces = np.concatenate([[0], np.cumsum(lengths[distinct], dtype=np.int64)])
+                inner = np.arange(pieces[-1]) - np.repeat(pieces[:-1] - offsets[distinct], lengths[distinct])
+                repeat, text, place, length = maximal_repeats(data[inner], pieces, min_bytes)
                 if len(repeat):
-                    owner = docs[rest[distinct]][text]
+                    owner = docs[distinct][text]
                     least = np.minimum.reduceat(owner, np.flatnonzero(np.concatenate([[True], repeat[1:] != repeat[:-1]])))
                     later = np.flatnonzero(owner > least[repeat])
-                    text, inner, length = text[later], place[later] - offsets[text[later]], length[later]
+                    text, inner, length = text[later], place[later] - pieces[text[later]], length[later]
                     by_piece = np.argsort(whole[fresh], kind="stable")
                     ordered = whole[fresh][by_piece]
                     low = np.searchsorted(ordered, whole[distinct][text])
                     sizes = np.searchsorted(ordered, whole[distinct][text], side="right") - low
                     each = np.repeat(np.arange(len(text)), sizes)
                     member = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[each]
-                    row = rest[fresh[by_piece[member]]]
+                    row = fresh[by_piece[member]]
                     out.append((docs[row], keys[row], starts[row] + inner[each], length[each]))
             columns = [np.concatenate([part[k] for part in out]) for k in range(4)]
             yield pa.RecordBatch.from_arrays(
@@ -324,32 +341,50 @@ def cut_repeated_passages(
     plain = docs.select(F.col(id_col).cast("long").alias("row_doc"), F.col(text_col).alias("row_text")).withColumn(
         "text_key", F.xxhash64("row_text")
     )
-    known = plain.where("row_doc is not null and row_text is not null")
+    known = plain.where("row_doc is not null").withColumn("second_key", F.xxhash64("row_text", F.lit(1)))
+    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # Whole copies of an earlier text need no search, and would make all of its anchors look shared.
+    prints = known.select("row_doc", "text_key", "second_key")
+    firsts = prints.groupBy("text_key", "second_key").agg(F.min("row_doc").alias("first_doc"), F.count("*").alias("texts"))
+    copies = (
+        prints.join(firsts.where("texts > 1"), ["text_key", "second_key"])
+        .where("row_doc > first_doc")
+        .groupBy("row_doc")
+        .agg(F.collect_set("text_key").alias("copied_keys"))
+    )
+    # The joins below take the same columns of the same rows by the same key, so the texts are shuffled once.
+    tagged = known.drop("second_key").join(copies, "row_doc", "left")
+    copied = F.coalesce(F.array_contains("copied_keys", F.col("text_key")), F.lit(False))
+    fresh = tagged.where(~copied)
     anchors = (
-        known.select("row_doc", "row_text")
-        .mapInArrow(_anchor_rows(min_bytes), "key long, anchor long, row_doc long, settled boolean")
-        .repartition("key")
-        .sortWithinPartitions("key")
+        fresh.select("row_doc", "row_text")
+        .mapInArrow(_anchor_rows(min_bytes, buckets), _ANCHORS)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(_shared_anchors, "row_doc long, anchor long")
         .groupBy("row_doc")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
-    pieces = known.join(anchors, "row_doc").mapInArrow(_shared_pieces(min_bytes), _PIECES)
     spans = (
-        pieces.repartition("key")
-        .sortWithinPartitions("key")
+        fresh.join(anchors, "row_doc")
+        .select("row_doc", "row_text", "text_key", "anchors")
+        .mapInArrow(_shared_pieces(min_bytes, buckets), _PIECES)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(_repeat_spans(min_bytes), "row_doc long, text_key long, start long, length long")
+        .groupBy("row_doc")
+        .agg(F.collect_list(F.struct("text_key", F.col("start").cast("int").alias("start"), F.col("length").cast("int").alias("length"))).alias("found"))
     )
-    by_text = spans.groupBy("row_doc", "text_key").agg(
-        F.collect_list(F.struct("start", "length")).alias("found")
-    )
-    by_text = written(
-        by_text.select("row_doc", "text_key", F.col("found.start").alias("starts"), F.col("found.length").alias("lengths")),
-        "repeat-spans",
-    )
+    size = F.octet_length("row_text")
+    own = F.filter("found", lambda span: span["text_key"] == F.col("text_key"))
+    everything = F.array(F.struct("text_key", F.lit(0).alias("start"), size.alias("length")))
+    cut = tagged.join(spans, "row_doc", "left").withColumn("found", F.when(copied & (size >= min_bytes), everything).otherwise(own))
+    whole = plain.where("row_doc is null").withColumn("found", F.lit(None).cast(cut.schema["found"].dataType))
     return (
-        plain.join(by_text, ["row_doc", "text_key"], "left")
-        .select("row_doc", "row_text", "starts", "lengths")
+        cut.drop("copied_keys")
+        .unionByName(whole)
+        .select("row_doc", "row_text", F.col("found.start").alias("starts"), F.col("found.length").alias("lengths"))
         .mapInArrow(_cut, "row_doc long, n_bytes long, n_removed long, n_spans long, kept_text binary")
         .withColumnRenamed("row_doc", id_col)
     )
