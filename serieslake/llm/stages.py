@@ -38,9 +38,7 @@ def whole_groups(
     """
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (part for whole in batches for part in _slices(whole, target_bytes)):
         held.append(batch)
         size += batch.nbytes
         if size < target_bytes:
@@ -57,6 +55,12 @@ def whole_groups(
         yield table, np.append(_group_starts(table, keys), table.num_rows)
 
 
+def _slices(batch: pa.RecordBatch, target_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``target_bytes``."""
+    rows = max(1, batch.num_rows * target_bytes // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     changed = np.zeros(table.num_rows, dtype=bool)
     changed[0] = True
