@@ -342,7 +342,7 @@ def cut_repeated_passages(
         "text_key", F.xxhash64("row_text")
     )
     known = plain.where("row_doc is not null").withColumn("second_key", F.xxhash64("row_text", F.lit(1)))
-    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # Whole copies of an earlier text need no search, and would make all of its anchors look shared.
     prints = known.select("row_doc", "text_key", "second_key")
