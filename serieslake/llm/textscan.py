@@ -9,8 +9,11 @@ uses those values inside a longer character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -59,6 +62,20 @@ def utf8_column(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data, offsets - offsets[0]
 
 
+def text_runs(column: pa.Array, target_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """The column in runs of rows of at most ``target_bytes``; a longer text is a run of its own.
+
+    Scans need many times the memory of the text they look at, so that memory
+    depends on this size and the longest text, not on the Arrow batch.
+    """
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at, done = 0, 0
+    while at < len(column):
+        stop = max(at + 1, int(np.searchsorted(ends, done + target_bytes, side="right")))
+        yield column.slice(at, stop - at)
+        at, done = stop, int(ends[stop - 1])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values so that any part of the result is usable as a hash."""
     values = values ^ (values >> np.uint64(31))

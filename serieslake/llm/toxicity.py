@@ -18,22 +18,22 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.stages import read_table
-from serieslake.llm.textscan import Fingerprints, mix, utf8_column
+from serieslake.llm.textscan import Fingerprints, mix, text_runs, utf8_column
 
 #: Hashed feature space, and the documents of each kind that training may use.
 FEATURE_BITS = 20
 MAX_POSITIVE, MAX_UNLABELLED = 10_000, 20_000
 #: A feature counts if it stands in this share of the toxic sample and its shares in both samples differ by so many standard errors.
-LEAST_SHARE, LEAST_DEVIATION = 0.02, 4
+LEAST_SHARE, LEAST_DEVIATION = 0.05, 6
+#: A missed toxic text costs as much as this many clean texts called toxic.
+MISS_COST = 2
 #: Besides each word, its beginnings of these lengths (in bytes) are features, which gathers inflected forms.
 STEM_BYTES = (4, 5, 6)
-_ROWS_AT_ONCE = 500
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(0x80, 0x100)]] = True
@@ -103,7 +103,7 @@ def train_nnpu(
     *,
     epochs: int = 40,
     rate: float = 0.05,
-    penalty: float = 1e-4,
+    penalty: float = 1e-3,
     batch: int = 1000,
 ) -> ToxicityModel:
     """Fit a linear model by the non-negative positive-unlabelled risk with logistic loss.
@@ -155,26 +155,37 @@ def train_nnpu(
 
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            features, starts = word_features(batch["row_text"].slice(at, _ROWS_AT_ONCE))
+        at = 0
+        for run in text_runs(batch["row_text"]):
+            features, starts = word_features(run)
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(features, pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists], ["features"])
+            yield pa.RecordBatch.from_arrays([batch["row_hash"].slice(at, len(run)), lists], ["row_hash", "features"])
+            at += len(run)
 
 
 def _sample(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of at most ``limit`` texts, chosen by a hash of the text."""
-    rows = texts.orderBy(F.xxhash64("row_text", F.lit(3)), "row_text").limit(limit)
-    lists = rows.mapInArrow(_featurize, "features array<int>").toArrow()["features"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy() if len(lists) else np.zeros(0, np.int64)
-    values = lists.flatten().to_numpy() if len(lists) else np.zeros(0, np.int64)
-    return values.astype(np.int64), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    """Hashed words of the ``limit`` texts with the least hashes.
+
+    The bound is found on the hashes alone, so texts are hashed where they are
+    read and only the features of the chosen ones move.  Rows that tie at the
+    bound hold the same text, so it does not matter which of them are taken.
+    """
+    hashed = texts.select(F.xxhash64("row_text", F.lit(3)).alias("row_hash"), "row_text")
+    bound = hashed.select("row_hash").orderBy("row_hash").limit(limit).agg(F.max("row_hash")).first()[0]
+    if bound is None:
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
+    chosen = hashed.where(F.col("row_hash") <= bound).mapInArrow(_featurize, "row_hash long, features array<int>")
+    lists = chosen.orderBy("row_hash").limit(limit).toArrow()["features"].combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    return lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     Confirmed toxic texts are the positives, all texts the unlabelled part, and
-    the toxic share of the labels is the class prior.  At most
+    the toxic share of the labels, times
+    ``MISS_COST``, is the class prior.  At most
     ``MAX_POSITIVE`` and ``MAX_UNLABELLED`` texts are used, the same ones in
     every run.  NULL labels and texts are left out.  Without any toxic label
     every text scores the prior, at least 0.1 %.
@@ -184,7 +195,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     texts = docs.select(F.col("doc_id").alias("row_doc"), F.col("text").alias("row_text")).where("row_text is not null")
     share = labels.agg(F.avg("label_toxic")).first()[0]
-    prior = min(0.5, max(0.001, float(share or 0)))
+    prior = min(0.5, max(0.001, MISS_COST * float(share or 0)))
     toxic = labels.where("label_toxic = 1").select(F.col("label_doc").alias("row_doc"))
     positive = _sample(texts.join(toxic, "row_doc", "left_semi").select("row_text"), MAX_POSITIVE)
     return train_nnpu(positive, _sample(texts.select("row_text"), MAX_UNLABELLED), prior)
@@ -197,12 +208,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "scor
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.bias))
 
-    @F.pandas_udf("double")
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         model = ToxicityModel(*shared.value)
-        column = pa.Array.from_pandas(texts, type=pa.string())
-        parts = [column.slice(at, _ROWS_AT_ONCE) for at in range(0, len(column), _ROWS_AT_ONCE)]
-        return pd.Series(np.concatenate([np.zeros(0), *(model.scores(*word_features(part)) for part in parts)]))
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(*word_features(run)) for run in text_runs(texts))]))
 
     return docs.withColumn(score_col, score(F.col("text").cast("string")))
 
