@@ -30,8 +30,8 @@ FEATURE_BITS = 20
 MAX_POSITIVE, MAX_UNLABELLED = 10_000, 20_000
 #: A feature counts if it stands in this share of the toxic sample and its shares in both samples differ by so many standard errors.
 LEAST_SHARE, LEAST_DEVIATION = 0.05, 6
-#: A missed toxic text costs as much as this many clean texts called toxic.
-MISS_COST = 2
+#: Where toxic text is rare, its share counts this many times in the risk, up to the given prior, so that fewer toxic texts are missed.
+RARE_WEIGHT, RARE_PRIOR = 2, 1 / 3
 #: Besides each word, its beginnings of these lengths (in bytes) are features, which gathers inflected forms.
 STEM_BYTES = (4, 5, 6)
 
@@ -81,10 +81,18 @@ def _rows(features: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[n
     return features[starts[rows][place] + inner], place
 
 
+def _counts(features: np.ndarray, at_once: int = 1 << 20) -> np.ndarray:
+    """How often each feature occurs, counted in parts because counting widens its input."""
+    total = np.zeros(1 << FEATURE_BITS, dtype=np.int64)
+    for at in range(0, len(features), at_once):
+        total += np.bincount(features[at : at + at_once], minlength=len(total))
+    return total
+
+
 def _telling(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Which features are common in toxic text and more or less common there than elsewhere beyond chance."""
-    size, p_rows, u_rows = 1 << FEATURE_BITS, len(positive[1]) - 1, len(unlabelled[1]) - 1
-    p_count, u_count = np.bincount(positive[0], minlength=size), np.bincount(unlabelled[0], minlength=size)
+    p_rows, u_rows = len(positive[1]) - 1, len(unlabelled[1]) - 1
+    p_count, u_count = _counts(positive[0]), _counts(unlabelled[0])
     share = (p_count + u_count) / (p_rows + u_rows)
     error = np.sqrt(share * (1 - share) * (1 / p_rows + 1 / u_rows)) + 1e-12
     return (p_count >= LEAST_SHARE * p_rows) & (np.abs(p_count / p_rows - u_count / u_rows) >= LEAST_DEVIATION * error)
@@ -93,7 +101,8 @@ def _telling(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarr
 def _only(sample: tuple[np.ndarray, np.ndarray], usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sample with its usable features only, renumbered from 0."""
     kept = usable[sample[0]]
-    return (np.cumsum(usable) - 1)[sample[0][kept]], np.concatenate([[0], np.cumsum(kept)])[sample[1]]
+    before = np.concatenate([np.zeros(1, np.int32), np.cumsum(kept, dtype=np.int32)])[sample[1]]
+    return (np.cumsum(usable) - 1)[sample[0][kept]], before
 
 
 def train_nnpu(
@@ -175,19 +184,19 @@ def _sample(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     if bound is None:
         return np.zeros(0, np.int64), np.zeros(1, np.int64)
     chosen = hashed.where(F.col("row_hash") <= bound).mapInArrow(_featurize, "row_hash long, features array<int>")
-    lists = chosen.orderBy("row_hash").limit(limit).toArrow()["features"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    return lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    lists = chosen.orderBy("row_hash").limit(limit).select("features").toArrow()["features"]
+    sizes = np.concatenate([part.value_lengths().to_numpy() for part in lists.chunks])
+    features = np.concatenate([part.flatten().to_numpy() for part in lists.chunks])
+    return features, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     Confirmed toxic texts are the positives, all texts the unlabelled part, and
-    the toxic share of the labels, times
-    ``MISS_COST``, is the class prior.  At most
-    ``MAX_POSITIVE`` and ``MAX_UNLABELLED`` texts are used, the same ones in
-    every run.  NULL labels and texts are left out.  Without any toxic label
+    the toxic share of the labels (raised by ``RARE_WEIGHT`` where it is small) is
+    the class prior.  At most ``MAX_POSITIVE`` and ``MAX_UNLABELLED`` texts are
+    used, the same ones in every run.  NULL labels and texts are left out.  Without any toxic label
     every text scores the prior, at least 0.1 %.
     """
     labels = labels.select(F.col("doc_id").alias("label_doc"), F.col("toxic").alias("label_toxic")).where(
@@ -195,7 +204,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     )
     texts = docs.select(F.col("doc_id").alias("row_doc"), F.col("text").alias("row_text")).where("row_text is not null")
     share = labels.agg(F.avg("label_toxic")).first()[0]
-    prior = min(0.5, max(0.001, MISS_COST * float(share or 0)))
+    share = float(share or 0)
+    prior = min(0.5, max(0.001, share, min(RARE_PRIOR, RARE_WEIGHT * share)))
     toxic = labels.where("label_toxic = 1").select(F.col("label_doc").alias("row_doc"))
     positive = _sample(texts.join(toxic, "row_doc", "left_semi").select("row_text"), MAX_POSITIVE)
     return train_nnpu(positive, _sample(texts.select("row_text"), MAX_UNLABELLED), prior)
