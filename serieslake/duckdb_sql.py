@@ -254,6 +254,29 @@ SELECT series_id, date, first_value, last_value, versions, last_value - first_va
 FROM g WHERE versions > 1
 """
 
+INDICATOR_FIRST_RELEASE_SQL = """
+WITH docs AS (
+    SELECT v.series_id, c.symbol, v.landed_at, v.source_file, json_extract(v.body, '$.observations[*]') AS obs
+    FROM series_vintages v JOIN series_catalog c ON c.dataset = v.series_id
+    WHERE c.frequency = 'monthly' AND json_valid(v.body)
+), el AS (
+    SELECT series_id, symbol, landed_at, source_file, unnest(obs) AS o, generate_subscripts(obs, 1) AS pos FROM docs
+), typed AS (
+    SELECT *, TRY_CAST(o ->> 'date' AS DATE) AS date, TRY_CAST(o ->> 'realtime_start' AS DATE) AS published,
+           TRY_CAST(o ->> 'value' AS DOUBLE) AS value
+    FROM el
+), published AS (
+    SELECT * FROM typed WHERE value IS NOT NULL AND date IS NOT NULL AND published IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY series_id, date, published ORDER BY landed_at DESC, source_file DESC, pos DESC
+    ) = 1
+)
+SELECT series_id, any_value(symbol) AS symbol, date, min(published) AS first_release,
+       arg_min(value, published) AS first_value, max(published) AS latest_release,
+       arg_max(value, published) AS latest_value, arg_max(value, published) - arg_min(value, published) AS revision
+FROM published GROUP BY series_id, date
+"""
+
 CALENDAR_YEAR_OVER_YEAR_SQL = _OBSERVATIONS + """
 , m AS (
     SELECT l.series_id, l.date, l.value FROM latest l JOIN series_catalog c ON c.dataset = l.series_id
@@ -286,6 +309,7 @@ ORACLE_SQL = {
     "observations_as_of_vintage": OBSERVATIONS_AS_OF_VINTAGE_SQL,
     "series_staleness_report": SERIES_STALENESS_REPORT_SQL,
     "series_revision_report": SERIES_REVISION_REPORT_SQL,
+    "indicator_first_release": INDICATOR_FIRST_RELEASE_SQL,
     "calendar_year_over_year": CALENDAR_YEAR_OVER_YEAR_SQL,
     "select_observations": SELECT_OBSERVATIONS_SQL,
     "gold_intraday_candles_batch": FIVE_MINUTE_CANDLES_SQL,
@@ -456,6 +480,11 @@ _PANEL = (
 
 GOLD_FACT_MARKET_MACRO_SQL = _PANEL + "SELECT * FROM panel"
 
+PANEL_FORWARD_RETURNS_SQL = _PANEL + """
+SELECT a.* EXCLUDE (adj_close, year, month), b.market_return AS next_return
+FROM panel a LEFT JOIN panel b ON b.symbol = a.symbol AND b.date = a.date + INTERVAL 1 MONTH
+"""
+
 MARKET_BREADTH_SQL = _PANEL + """
 SELECT date, count(*) FILTER (WHERE market_return > 0) AS n_up, count(*) FILTER (WHERE market_return < 0) AS n_down,
        count(*) FILTER (WHERE market_return = 0) AS n_flat, count(*) FILTER (WHERE market_return IS NULL) AS n_null,
@@ -526,6 +555,7 @@ ORACLE_SQL.update({
     "indicator_monthly_wide": INDICATOR_MONTHLY_WIDE_SQL,
     "gold_fact_market_macro": GOLD_FACT_MARKET_MACRO_SQL,
     "raw_to_panel_refresh": GOLD_FACT_MARKET_MACRO_SQL,
+    "panel_forward_returns": PANEL_FORWARD_RETURNS_SQL,
     "market_breadth": MARKET_BREADTH_SQL,
     "top_monthly_returns": TOP_MONTHLY_RETURNS_SQL,
     "panel_coverage": PANEL_COVERAGE_SQL,

@@ -119,3 +119,16 @@ def market_macro_panel(daily: DataFrame, macro: DataFrame) -> DataFrame:
         "date", "symbol", "adj_close", "market_return", *PANEL_INDICATORS,
         F.year("date").alias("year"), F.month("date").alias("month"),
     )
+
+
+def forward_returns(panel: DataFrame) -> DataFrame:
+    """Each panel row's indicators beside the same symbol's return of the next calendar month.
+
+    ``next_return`` is NULL where the next month has no row, so gaps are not bridged.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+    follows = F.lead("date").over(w) == F.add_months("date", 1)
+    return panel.select(
+        "date", "symbol", "market_return",
+        F.when(follows, F.lead("market_return").over(w)).alias("next_return"), *PANEL_INDICATORS,
+    )

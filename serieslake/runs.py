@@ -314,6 +314,16 @@ def series_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs_op.revision_report(_raw(spark, data_dir, "series_payloads"))
 
 
+def indicator_first_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly series and date, the first published value beside the latest one."""
+    return obs_op.first_releases(_raw(spark, data_dir, "series_vintages"), _raw(spark, data_dir, "series_catalog"))
+
+
+def panel_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and month, the next month's return beside this month's indicators."""
+    return series_op.forward_returns(_panel(spark, data_dir))
+
+
 def series_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, days between its newest usable observation and its newest delivery."""
     return obs_op.staleness(_raw(spark, data_dir, "series_payloads"), _raw(spark, data_dir, "series_catalog"))

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("trade_messages", "price_bars", "series_payloads", "cube_payloads", "series_catalog")
+RAW_TABLES = ("trade_messages", "price_bars", "series_payloads", "cube_payloads", "series_catalog", "series_vintages")
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
