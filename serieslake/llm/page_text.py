@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from serieslake.llm.stages import read_table
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[/!?]?[A-Za-z?][^>]*(?:>|\Z)|[^<]+|<", re.S)
+# A script or style element is one token up to its own end tag, because nothing inside it is markup.
+_RAW = "|".join(rf"(?ai:<{name}(?=[\s/>])[^>]*(?<!/)>[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+)" for name in ("script", "style"))
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|{_RAW}|<[/!?]?[A-Za-z?][^>]*(?:>|\Z)|[^<]+|<", re.S)
 _TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9:-]*)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -83,7 +85,6 @@ def page_blocks(page: str) -> list[Block]:
     link_chars = 0
     open_tags: list[tuple[str, bool]] = []  # with whether the element is outside of the article
     outside = links = articles = 0
-    raw = ""  # the script or style element whose content is being skipped
 
     def close_block() -> None:
         nonlocal link_chars
@@ -108,10 +109,6 @@ def page_blocks(page: str) -> list[Block]:
 
     for token in _TOKEN.findall(page):
         tag = _TAG.match(token)
-        if raw:
-            if not (tag and tag[1] and tag[2].lower() == raw):
-                continue
-            raw = ""
         if not tag:
             if token.startswith(("<!", "<?")) and len(token) > 2 or outside:
                 continue
@@ -135,8 +132,6 @@ def page_blocks(page: str) -> list[Block]:
             outside += hidden
             links += name == "a"
             articles += name in ("article", "main")
-            if name in ("script", "style"):
-                raw = name
     close_block()
     return blocks
 

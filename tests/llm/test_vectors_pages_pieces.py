@@ -104,6 +104,16 @@ def test_page_text_keeps_the_article_only(spark):
     assert found == ["", "", "just text", "cut off", ("the word " * 50_000).strip(), "", "ac"]
 
 
+def test_scripts_end_at_their_own_end_tag():
+    """Invented scripts and styles whose content looks like the start of a tag or a comment."""
+    for raw in (
+        "<script>for(i=0;i<n;i++)f(i)</script>", "<script><!-- f()</script>", "<SCRIPT async>a<b</Script >", "<style><!-- p{}</style>",
+        "<script>a='</style><p>no</p><br/>'</script>", "<script src=a.js></script>", "<script src='a.js'/>",
+    ):
+        assert main_text(f"<p>Before.</p>{raw}<p>After.</p><script>g()</script><p>End.</p>") == "Before.\nAfter.\nEnd.", raw
+    assert main_text("<p>Before.</p><script>i<n; never closed <p>no</p>") == "Before."
+
+
 def test_pieces_equal_the_library(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices("the ing ,.\n\té▁ß日🙂1  ", k=rng.randint(0, 80))) for _ in range(400)]
