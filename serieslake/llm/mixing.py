@@ -65,13 +65,19 @@ def _shuffled(index: Column, count: Column, source: Column) -> Column:
 
 
 def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per block that the mix takes: ``source_no``, ``block``, ``pass``, ``shard``."""
-    plan = targets.select(
+    """One row per block that the mix takes: ``source_no``, ``block``, ``pass``, ``shard``.
+
+    Slots are counted in blocks of the source's own mean length, as its last or
+    only block may be short.  Every source with words gets at least one.
+    """
+    plan = targets.where("source_size > 0").select(
         "source_no",
         F.ceil(F.col("source_size") / block_words).alias("blocks"),
-        F.round(F.col("target") / block_words).cast("long").alias("slots"),
+        F.greatest(F.lit(1), F.round(F.col("target") / F.col("source_size") * F.ceil(F.col("source_size") / block_words)))
+        .cast("long")
+        .alias("slots"),
         F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / block_words / SHARD_SLOTS)).alias("shards"),
-    ).where("slots > 0")
+    )
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / 10_000))))
     slots = runs.repartition("source_no", "run").select(
         "source_no",

@@ -183,6 +183,19 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed_documents(docs.limit(0)).collect() == []
 
 
+def test_small_sources_meet_their_targets(spark):
+    """Sources of a few words give as many as planned, and none vanishes."""
+    docs = spark.createDataFrame(
+        [(1, "w " * 6400, "a"), (2, "w " * 9, "b"), (3, "w " * 20, "c"), (4, "w " * 3, "d")], "doc_id long, text string, source string"
+    )
+    sizes, runs = mix_sources(docs)
+    words = {r.row_key: r.words for r in runs.groupBy("row_key").sum("words").toDF("row_key", "words").collect()}
+    found = {r.source: (r.target, words.get(r.row_key, 0)) for r in sizes.collect()}
+    assert {s: found[s] for s in "bcd"} == {"b": (27, 27), "c": (60, 60), "d": (9, 9)}
+    sizes, runs = mix_sources(spark.createDataFrame([(i, "w " * (100 if i == 1 else 12), f"{i:02}") for i in range(1, 40)], docs.schema))
+    assert runs.select("row_key").distinct().count() == sizes.count() == 39
+
+
 def test_personal_data_plain_and_disguised(spark):
     """Invented addresses and numbers, plain and in disguise."""
     texts = [
