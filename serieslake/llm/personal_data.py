@@ -166,8 +166,10 @@ _RUN_ITEM = re.compile(rf"plus|dot|\.|{_DIGIT_WORD}", re.I)
 # The written forms of "@" and "." in English, German, French and Spanish addresses.
 _AT, _DOT = "at|arroba|arobase|ät", "dot|punkt|point|punto"
 _BRACKETED = re.compile(rf"\s*[(\[{{<]\s*(?:({_AT}|@)|{_DOT}|\.)\s*[)\]}}>]\s*", re.I)
+# "At some point afterwards" is no address.
+_NO_DOMAIN = rf"(?:the|a|an|this|that)\b|(?:some|any|one|what|which|every)\s+point\s+[a-z]{{7,}}\b(?!\s+(?:{_DOT})\s)"
 _SPOKEN = re.compile(
-    rf"(?<=[\w.%+-])\s+(?:{_AT})\s+(?=(?!(?:the|a|an|this|that)\b)[a-z0-9-]+(?:\s+(?:{_DOT})\s+[a-z0-9-]+)*\s+(?:{_DOT})\s+[a-z]{{2,6}}\b)", re.I
+    rf"(?<=[\w.%+-])\s+(?:{_AT})\s+(?=(?!{_NO_DOMAIN})[a-z0-9-]+(?:\s+(?:{_DOT})\s+[a-z0-9-]+)*\s+(?:{_DOT})\s+[a-z]{{2,63}}\b)", re.I
 )
 _SPOKEN_DOT = re.compile(rf"(?<=[a-z0-9])\s+(?:{_DOT})\s+(?=[a-z0-9])", re.I)
 _SPOKEN_DOMAIN = re.compile(rf"(?<=@)[a-z0-9-]+(?:\s+(?:{_DOT})\s+[a-z0-9-]+)+", re.I)

@@ -205,6 +205,7 @@ def test_personal_data_plain_and_disguised(spark):
         "mаil@ехample.org and four one one one 1111 1111 1111",
         "plus four nine five five five zero one two three four five",
         "look at the dot com boom at ten", None, "", "a" * 50_000,
+        "jane at mail dot example, joe at lab dot mail dot technology", "we looked at some point afterwards",
     ]
     rows = find_personal_data(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     found = [[(s.kind, texts[r.doc_id][s.start : s.end], s.disguised) for s in r.spans] for r in rows]
@@ -213,9 +214,11 @@ def test_personal_data_plain_and_disguised(spark):
     assert found[2] == [("email", "jane (at) mail [dot] example.org", True), ("email", "joe at example dot com", True)]
     assert found[3] == [("email", "mаil@ехample.org", True), ("card", "four one one one 1111 1111 1111", True)]
     assert found[4] == [("phone", texts[4], True)]
-    assert found[5:] == [[], [], [], []]
+    assert found[5:9] == [[], [], [], []]
+    assert found[9:] == [[("email", "jane at mail dot example", True), ("email", "joe at lab dot mail dot technology", True)], []]
     clean = [r.text for r in redact_personal_data(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()]
-    assert clean[0] == "write to <email>, or a@b, or 10.0.0.256 and <ip>!" and clean[5:] == texts[5:]
+    assert clean[0] == "write to <email>, or a@b, or 10.0.0.256 and <ip>!" and clean[5:9] == texts[5:9]
+    assert clean[9:] == ["<email>, <email>", texts[10]]
 
 
 def test_mail_addresses_match_the_plain_pattern():
