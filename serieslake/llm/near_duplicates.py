@@ -270,15 +270,18 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the least id; all columns stay.
+    """Keep one row of each near-duplicate group, one with the least id; all columns stay.
 
-    Takes the options of ``near_duplicates``.  Of rows that repeat an id one
-    stays; rows without an id all stay.
+    Takes the options of ``near_duplicates``.  Rows are compared by their texts
+    alone: rows that repeat an id but differ in text all stay, and so do rows
+    without an id.
     """
-    found = near_duplicates(docs, id_col, text_col, **options)
-    kept = found.where(F.col("kept") & F.col(id_col).isNotNull()).select(id_col).distinct()
-    named = docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns)
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    keyed = written(docs.withColumn("near_row", F.monotonically_increasing_id()), "documents-to-compare")
+    named = keyed.where(F.col(id_col).isNotNull())
+    groups = near_duplicates(named, "near_row", text_col, **options).select("near_row", F.col("component_id").alias("near_group"))
+    first = F.min(F.struct(F.col(id_col), F.col("near_row")))["near_row"]
+    kept = named.select("near_row", id_col).join(groups, "near_row").groupBy("near_group").agg(first.alias("near_row"))
+    return named.join(kept, "near_row", "left_semi").unionByName(keyed.where(F.col(id_col).isNull())).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,13 @@ def test_near_duplicates_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_rows_that_share_an_id_are_dropped_by_text_only(spark):
+    one, two, three = ("the same five words again and again", "another text that has its own words", "a third one that is unlike them all")
+    docs = frame(spark, [(4, one), (4, two), (4, two), (2, one), (7, three), (7, None)])
+    found = sorted((r.doc_id, r.text or "") for r in drop_near_duplicates(docs).collect())
+    assert found == [(2, one), (4, two), (7, ""), (7, three)]
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     seen, expected = {}, {}
     for i, text in texts:
