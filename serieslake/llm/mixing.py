@@ -154,26 +154,35 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mix as documents: each row holds what one pass takes of a document, in the document's order.
+    """The mix as documents: each row holds running text that one pass takes of a document.
 
-    A document of a source that is taken twice gives two rows.  All columns are
-    those of ``docs``; documents that the mix doesn't take are absent.
+    Where a pass leaves out a part of a document, the text before and the text
+    after it are rows of their own, so no row joins words that are apart in the
+    document.  A document of a source that is taken twice gives at least two
+    rows.  All columns are those of ``docs``; documents that the mix doesn't
+    take are absent.
     """
     keyed = written(docs.withColumn("mix_row", F.monotonically_increasing_id()), "documents-to-mix")
     sizes, taken = mix_sources(keyed.select("mix_row", text_col, source_col), "mix_row", text_col, source_col)
     runs = (
         taken.join(sizes.select("row_key", F.col("row_doc").alias("mix_row")), "row_key")
         .groupBy("mix_row", "pass")
-        .agg(F.sort_array(F.collect_list(F.struct("from_word", "words"))).alias("mix_runs"))
+        .agg(F.sort_array(F.collect_list(F.struct("from_word", (F.col("from_word") + F.col("words")).alias("to_word")))).alias("mix_runs"))
     )
+    opening = F.filter("mix_runs", lambda run, at: ~F.get("mix_runs", at - 1)["to_word"].eqNullSafe(run["from_word"]))
+    closing = F.filter("mix_runs", lambda run, at: ~F.get("mix_runs", at + 1)["from_word"].eqNullSafe(run["to_word"]))
+    stretches = F.zip_with(opening, closing, lambda a, b: F.struct(a["from_word"], b["to_word"]))
+    runs = runs.withColumn("mix_runs", stretches)
     words = F.regexp_extract_all(F.col(text_col), F.lit(_WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    text = F.transform(
+    texts = F.transform(
         F.array(words),
-        lambda w: F.array_join(
-            F.transform("mix_runs", lambda run: F.array_join(F.slice(w, (run["from_word"] + 1).cast("int"), run["words"].cast("int")), "")), ""
+        lambda w: F.transform(
+            "mix_runs",
+            lambda run: F.array_join(F.slice(w, (run["from_word"] + 1).cast("int"), (run["to_word"] - run["from_word"]).cast("int")), ""),
         ),
     )[0]
-    return keyed.join(runs, "mix_row").withColumn(text_col, F.rtrim(text)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    mixed = keyed.join(runs, "mix_row").withColumn(text_col, F.explode(texts)).withColumn(text_col, F.rtrim(text_col))
+    return mixed.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

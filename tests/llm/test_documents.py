@@ -203,6 +203,16 @@ def test_small_sources_meet_their_targets(spark):
     assert runs.select("row_key").distinct().count() == sizes.count() == 39
 
 
+def test_mixed_rows_are_running_text(spark):
+    """Numbered words show where a row would skip a part of its document."""
+    docs = spark.createDataFrame(
+        [(i, " ".join(map(str, range(2000))), "ab"[i % 2]) for i in range(6)], "doc_id long, text string, source string"
+    )
+    rows = [[int(word) for word in r.text.split(" ")] for r in mixed_documents(docs).collect()]
+    assert all(row == list(range(row[0], row[-1] + 1)) for row in rows)
+    assert sum(map(len, rows)) == pytest.approx(12_000, abs=2 * 64)
+
+
 def test_personal_data_plain_and_disguised(spark):
     """Invented addresses and numbers, plain and in disguise."""
     texts = [
