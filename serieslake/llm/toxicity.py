@@ -28,8 +28,8 @@ from serieslake.llm.textscan import Fingerprints, mix, text_runs, utf8_column
 #: Hashed feature space, and the documents of each kind that training may use.
 FEATURE_BITS = 20
 MAX_POSITIVE, MAX_UNLABELLED = 10_000, 20_000
-#: A feature counts if it stands in this share of the toxic sample and its shares in both samples differ by so many standard errors.
-LEAST_SHARE, LEAST_DEVIATION = 0.05, 6
+#: A feature counts if it stands in so many texts of the toxic sample and its shares in both samples differ by so many standard errors.
+LEAST_TEXTS, LEAST_DEVIATION = 5, 6
 #: Where toxic text is rare, its share counts this many times in the risk, up to the given prior, so that fewer toxic texts are missed.
 RARE_WEIGHT, RARE_PRIOR = 2, 1 / 3
 #: Besides each word, its beginnings of these lengths (in bytes) are features, which gathers inflected forms.
@@ -90,12 +90,12 @@ def _counts(features: np.ndarray, at_once: int = 1 << 20) -> np.ndarray:
 
 
 def _telling(positive: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Which features are common in toxic text and more or less common there than elsewhere beyond chance."""
+    """Which features occur in several toxic texts and are more or less common there than elsewhere beyond chance."""
     p_rows, u_rows = len(positive[1]) - 1, len(unlabelled[1]) - 1
     p_count, u_count = _counts(positive[0]), _counts(unlabelled[0])
     share = (p_count + u_count) / (p_rows + u_rows)
     error = np.sqrt(share * (1 - share) * (1 / p_rows + 1 / u_rows)) + 1e-12
-    return (p_count >= LEAST_SHARE * p_rows) & (np.abs(p_count / p_rows - u_count / u_rows) >= LEAST_DEVIATION * error)
+    return (p_count >= LEAST_TEXTS) & (np.abs(p_count / p_rows - u_count / u_rows) >= LEAST_DEVIATION * error)
 
 
 def _only(sample: tuple[np.ndarray, np.ndarray], usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

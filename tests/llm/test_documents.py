@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from serieslake.llm.mixing import mix_sources, mixed_documents
@@ -11,7 +13,7 @@ from serieslake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from serieslake.llm.personal_data import find_personal_data, plain_spans, redact_personal_data
 from serieslake.llm.quality import judge_quality
 from serieslake.llm.repeated_passages import cut_repeated_passages
-from serieslake.llm.toxicity import fit_toxicity, score_toxicity
+from serieslake.llm.toxicity import fit_toxicity, score_toxicity, train_nnpu, word_features
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, cluster long, start string"
@@ -162,6 +164,20 @@ def test_toxicity_learns_from_confirmed_examples(spark):
     assert score_toxicity(docs, fit_toxicity(docs, tags.limit(0))).where("score >= 0.5").count() == 0
 
 
+def test_toxicity_learns_words_that_are_rare_among_toxic_texts():
+    """Forty made-up insults, each in one toxic text of forty."""
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    insults = ["".join(rng.choices("mnopqrstuvwxyz", k=7)) for _ in range(40)]
+
+    def made(count, toxic):
+        return [" ".join([*rng.choices(words, k=30), *([insults[i % 40]] if toxic else [])]) for i in range(count)]
+
+    model = train_nnpu(word_features(pa.array(made(800, True))), word_features(pa.array(made(400, True) + made(5600, False))), 0.15)
+    assert np.mean(model.scores(*word_features(pa.array(made(400, True)))) >= 0.5) >= 0.95
+    assert np.mean(model.scores(*word_features(pa.array(made(400, False)))) >= 0.5) <= 0.02
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     texts = [(i, " ".join(["w"] * (i % 50 * 20))) for i in range(1, 301)] + [(301, None), (302, " "), (5, "a b c")]
     docs = frame(spark, texts)
