@@ -173,13 +173,13 @@ def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sample(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of the ``limit`` texts with the least hashes.
+    """Hashed words of the ``limit`` texts with the least hashes of text and id, so that copies enter in proportion.
 
     The bound is found on the hashes alone, so texts are hashed where they are
     read and only the features of the chosen ones move.  Rows that tie at the
     bound hold the same text, so it does not matter which of them are taken.
     """
-    hashed = texts.select(F.xxhash64("row_text", F.lit(3)).alias("row_hash"), "row_text")
+    hashed = texts.select(F.xxhash64("row_text", "row_doc", F.lit(3)).alias("row_hash"), "row_text")
     bound = hashed.select("row_hash").orderBy("row_hash").limit(limit).agg(F.max("row_hash")).first()[0]
     if bound is None:
         return np.zeros(0, np.int64), np.zeros(1, np.int64)
@@ -207,8 +207,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = float(share or 0)
     prior = min(0.5, max(0.001, share, min(RARE_PRIOR, RARE_WEIGHT * share)))
     toxic = labels.where("label_toxic = 1").select(F.col("label_doc").alias("row_doc"))
-    positive = _sample(texts.join(toxic, "row_doc", "left_semi").select("row_text"), MAX_POSITIVE)
-    return train_nnpu(positive, _sample(texts.select("row_text"), MAX_UNLABELLED), prior)
+    positive = _sample(texts.join(toxic, "row_doc", "left_semi"), MAX_POSITIVE)
+    return train_nnpu(positive, _sample(texts, MAX_UNLABELLED), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "score") -> DataFrame:

@@ -13,7 +13,7 @@ from serieslake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from serieslake.llm.personal_data import find_personal_data, plain_spans, redact_personal_data
 from serieslake.llm.quality import judge_quality
 from serieslake.llm.repeated_passages import cut_repeated_passages
-from serieslake.llm.toxicity import fit_toxicity, score_toxicity, train_nnpu, word_features
+from serieslake.llm.toxicity import _sample, fit_toxicity, score_toxicity, train_nnpu, word_features
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, cluster long, start string"
@@ -178,6 +178,15 @@ def test_toxicity_learns_words_that_are_rare_among_toxic_texts():
     assert np.mean(model.scores(*word_features(pa.array(made(400, False)))) >= 0.5) <= 0.02
 
 
+def test_copies_enter_the_training_sample_in_proportion(spark):
+    """Three groups of 100 copies, told apart by their numbers of words, and 100 other texts."""
+    copies = ["aa", "aa bb", "aa bb cc"]
+    rows = [(i, copies[i % 4] if i % 4 < 3 else f"aa bb cc dd {chr(0x4E00 + i)}") for i in range(400)]
+    _, starts = _sample(spark.createDataFrame(rows, "row_doc long, row_text string"), 200)
+    sizes = Counter(np.diff(starts).tolist())
+    assert sum(sizes.values()) == 200 and all(25 <= sizes[n] <= 75 for n in (1, 2, 3))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     texts = [(i, " ".join(["w"] * (i % 50 * 20))) for i in range(1, 301)] + [(301, None), (302, " "), (5, "a b c")]
     docs = frame(spark, texts)
