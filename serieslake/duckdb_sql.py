@@ -60,6 +60,23 @@ mx AS ({_TRADES} SELECT max(trade_timestamp) AS m FROM trades)
 SELECT c.* FROM c, mx WHERE c.trade_timestamp + INTERVAL 5 MINUTE <= mx.m - INTERVAL 2 MINUTE
 """
 
+# Hourly and daily candles that the closed five-minute candles close in turn.
+CANDLE_ROLLUP_SQL = f"""
+WITH finer AS ({CLOSED_FIVE_MINUTE_CANDLES_SQL}), windows AS (
+    SELECT 'hour' AS granularity, date_trunc('hour', trade_timestamp) AS ws,
+           date_trunc('hour', trade_timestamp) + INTERVAL 1 HOUR AS we, * FROM finer
+    UNION ALL
+    SELECT 'day', date_trunc('day', trade_timestamp), date_trunc('day', trade_timestamp) + INTERVAL 1 DAY, * FROM finer
+)
+SELECT granularity, ws AS trade_timestamp, symbol,
+       arg_min(open, trade_timestamp) AS open, max(high) AS high, min(low) AS low, arg_max(close, trade_timestamp) AS close,
+       sum(volume) AS volume, CAST(sum(trade_count) AS BIGINT) AS trade_count,
+       CAST(year(ws) AS INTEGER) AS year, CAST(month(ws) AS INTEGER) AS month, CAST(day(ws) AS INTEGER) AS day,
+       CAST(hour(ws) AS INTEGER) AS hour, CAST(minute(ws) AS INTEGER) AS minute
+FROM windows WHERE we <= (SELECT max(trade_timestamp) FROM finer) - INTERVAL 2 MINUTE
+GROUP BY granularity, ws, symbol
+"""
+
 TOP_TRADED_SYMBOLS_SQL = _TRADES + """
 , d AS (
     SELECT CAST(trade_timestamp AS DATE) AS day, symbol, sum(volume) AS volume, count(*) AS trade_count
@@ -254,27 +271,96 @@ SELECT series_id, date, first_value, last_value, versions, last_value - first_va
 FROM g WHERE versions > 1
 """
 
-INDICATOR_FIRST_RELEASE_SQL = """
+# Every value of the publication histories, once per series, date and day of publication.
+_PUBLISHED = """
 WITH docs AS (
-    SELECT v.series_id, c.symbol, v.landed_at, v.source_file, json_extract(v.body, '$.observations[*]') AS obs
-    FROM series_vintages v JOIN series_catalog c ON c.dataset = v.series_id
-    WHERE c.frequency = 'monthly' AND json_valid(v.body)
+    SELECT series_id, landed_at, source_file, json_extract(body, '$.observations[*]') AS obs
+    FROM series_vintages WHERE json_valid(body)
 ), el AS (
-    SELECT series_id, symbol, landed_at, source_file, unnest(obs) AS o, generate_subscripts(obs, 1) AS pos FROM docs
-), typed AS (
-    SELECT *, TRY_CAST(o ->> 'date' AS DATE) AS date, TRY_CAST(o ->> 'realtime_start' AS DATE) AS published,
+    SELECT series_id, landed_at, source_file, unnest(obs) AS o, generate_subscripts(obs, 1) AS pos FROM docs
+), typed_values AS (
+    SELECT *, TRY_CAST(o ->> 'date' AS DATE) AS date, TRY_CAST(o ->> 'realtime_start' AS DATE) AS published_on,
            TRY_CAST(o ->> 'value' AS DOUBLE) AS value
     FROM el
 ), published AS (
-    SELECT * FROM typed WHERE value IS NOT NULL AND date IS NOT NULL AND published IS NOT NULL
+    SELECT series_id, date, published_on, value FROM typed_values
+    WHERE value IS NOT NULL AND date IS NOT NULL AND published_on IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY series_id, date, published ORDER BY landed_at DESC, source_file DESC, pos DESC
+        PARTITION BY series_id, date, published_on ORDER BY landed_at DESC, source_file DESC, pos DESC
     ) = 1
+), releases AS (
+    SELECT p.series_id, any_value(c.symbol) AS symbol, date, min(published_on) AS first_release,
+           arg_min(value, published_on) AS first_value, max(published_on) AS latest_release,
+           arg_max(value, published_on) AS latest_value, arg_max(value, published_on) - arg_min(value, published_on) AS revision
+    FROM published p JOIN series_catalog c ON c.dataset = p.series_id
+    WHERE c.frequency = 'monthly' GROUP BY p.series_id, date
 )
-SELECT series_id, any_value(symbol) AS symbol, date, min(published) AS first_release,
-       arg_min(value, published) AS first_value, max(published) AS latest_release,
-       arg_max(value, published) AS latest_value, arg_max(value, published) - arg_min(value, published) AS revision
-FROM published GROUP BY series_id, date
+"""
+
+INDICATOR_FIRST_RELEASE_SQL = _PUBLISHED + "SELECT * FROM releases"
+
+_MONTHLY_MARKET = _SILVER_BARS.replace("WITH s AS (", ", s AS (", 1) + """
+, month_end AS (
+    SELECT ticker AS symbol, date_trunc('month', date)::DATE AS date, arg_max_null(adj_close, date) AS adj_close
+    FROM silver GROUP BY ALL
+), market AS (
+    SELECT *, (adj_close / NULLIF(lag(adj_close) OVER (PARTITION BY symbol ORDER BY date), 0) - 1) * 100 AS market_return
+    FROM month_end
+)
+"""
+
+POINT_IN_TIME_PANEL_SQL = _PUBLISHED + _MONTHLY_MARKET + """
+, known AS (
+    SELECT m.month, p.series_id, p.date, arg_max(p.value, p.published_on) AS value
+    FROM (SELECT DISTINCT date AS month FROM market) m JOIN published p ON p.published_on <= last_day(m.month)
+    GROUP BY ALL
+), newest AS (
+    SELECT *, lag(value, 12) OVER (PARTITION BY series_id, month ORDER BY date) AS base FROM known
+    QUALIFY row_number() OVER (PARTITION BY series_id, month ORDER BY date DESC) = 1
+), means AS (
+    SELECT month, series_id, avg(value) AS value FROM known WHERE date_trunc('month', date) = month GROUP BY ALL
+)
+SELECT m.date, m.symbol, m.adj_close, m.market_return, vix.value AS "VIX", yield.value AS "US_10Y",
+       fed.value AS "FED_FUNDS", fed.date AS fed_funds_date,
+       (cpi.value / NULLIF(cpi.base, 0) - 1) * 100 AS "CPI_US", cpi.date AS cpi_date
+FROM market m
+LEFT JOIN means vix ON vix.month = m.date AND vix.series_id = 'VIXCLS'
+LEFT JOIN means yield ON yield.month = m.date AND yield.series_id = 'DGS10'
+LEFT JOIN newest fed ON fed.month = m.date AND fed.series_id = 'FEDFUNDS'
+LEFT JOIN newest cpi ON cpi.month = m.date AND cpi.series_id = 'CPIAUCSL'
+"""
+
+RELEASE_MARKET_REACTION_SQL = _PUBLISHED + _SILVER_BARS.replace("WITH s AS (", ", s AS (", 1) + """
+, rets AS (
+    SELECT ticker, date, adj_close / NULLIF(lag(adj_close) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret
+    FROM silver WHERE adj_close IS NOT NULL
+), days AS (
+    SELECT date, avg(ret) * 100 AS day_return, row_number() OVER (ORDER BY date) AS n FROM rets WHERE ret IS NOT NULL GROUP BY date
+), changes AS (
+    SELECT *, first_value - lag(first_value) OVER (PARTITION BY series_id ORDER BY date) AS change FROM releases
+), events AS (
+    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY series_id, first_release ORDER BY date DESC) = 1
+), reacted AS (
+    SELECT e.*, (SELECT min(date) FROM days WHERE days.date >= e.first_release) AS reaction_date FROM events e
+)
+SELECT r.series_id, r.first_release AS release_date, r.date, r.first_value AS value, r.change, r.reaction_date, d.day_return,
+       (SELECT CASE WHEN count(*) = 5 THEN sum(day_return) END FROM days x WHERE x.n BETWEEN d.n AND d.n + 4) AS five_day_return
+FROM reacted r LEFT JOIN days d ON d.date = r.reaction_date
+"""
+
+MOMENTUM_BACKTEST_SQL = "WITH nothing AS (SELECT 1)" + _MONTHLY_MARKET + """
+, ranked AS (
+    SELECT a.symbol, (a.date + INTERVAL 1 MONTH)::DATE AS date, count(*) OVER (PARTITION BY a.date) AS n,
+           row_number() OVER (PARTITION BY a.date ORDER BY a.adj_close / b.adj_close DESC, a.symbol) AS place
+    FROM market a JOIN market b ON b.symbol = a.symbol AND b.date = a.date - INTERVAL 12 MONTH
+    WHERE a.adj_close > 0 AND b.adj_close > 0
+), months AS (
+    SELECT r.date, count(*) FILTER (WHERE place <= ceil(n / 5)) AS n_held,
+           avg(m.market_return) FILTER (WHERE place <= ceil(n / 5)) AS portfolio_return, avg(m.market_return) AS benchmark_return
+    FROM ranked r LEFT JOIN market m ON m.symbol = r.symbol AND m.date = r.date
+    WHERE r.date IN (SELECT date FROM market) GROUP BY r.date
+)
+SELECT a.*, (SELECT product(1 + coalesce(b.portfolio_return, 0) / 100) FROM months b WHERE b.date <= a.date) AS growth FROM months a
 """
 
 CALENDAR_YEAR_OVER_YEAR_SQL = _OBSERVATIONS + """
@@ -596,3 +682,11 @@ ORACLE_SQL.update({
     "minute_mean_close": MINUTE_MEAN_CLOSE_SQL,
     "indicator_ar1_forecast": INDICATOR_AR1_FORECAST_SQL,
 })
+
+ORACLE_SQL.update({
+    "candle_rollup_stream": CANDLE_ROLLUP_SQL,
+    "market_daily_stream": GOLD_FACT_MARKET_DAILY_SQL,
+    "point_in_time_panel": POINT_IN_TIME_PANEL_SQL,
+    "release_market_reaction": RELEASE_MARKET_REACTION_SQL,
+    "momentum_backtest": MOMENTUM_BACKTEST_SQL,
+})

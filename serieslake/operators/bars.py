@@ -12,7 +12,8 @@ from serieslake.functions.columns import calendar_parts, utc_midnight
 SILVER_BAR_COLUMNS = (
     "ticker", "date", "adj_close", "close", "high", "low", "open", "volume", "year", "month", "day",
 )
-BAR_VALUE_COLUMNS = ("adj_close", "close", "high", "low", "open", "volume")
+# Of several arrivals of one bar, the one with the greatest values here counts.
+BAR_VERSION = ("_landed_at", "_source_file")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -27,36 +28,33 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def normalize_bars(raw: DataFrame) -> DataFrame:
-    """Landed bars to lower-case typed rows, one per (ticker, date).
+def typed_bars(raw: DataFrame) -> DataFrame:
+    """Landed bars as lower-case typed rows, every arrival of a bar included.
 
-    ``date`` is the bar's UTC calendar date.  When a bar arrives more than
-    once, the greatest ``landed_at`` wins (then the greatest file name, so the
-    choice is deterministic); identical repeats collapse.  Values and NULLs are
-    kept as landed.
+    ``date`` is the bar's UTC calendar date; ``_landed_at`` and ``_source_file``
+    tell which arrival a row comes from.  Values and NULLs are kept as landed.
     """
-    typed = raw.select(
-        "ticker",
-        F.to_date("Date").alias("date"),
-        F.col("Adj_Close").alias("adj_close"),
-        F.col("Close").alias("close"),
-        F.col("High").alias("high"),
-        F.col("Low").alias("low"),
-        F.col("Open").alias("open"),
-        F.col("Volume").alias("volume"),
-        "landed_at",
-        "source_file",
-    )
-    latest = latest_per_key(
-        typed, ["ticker", "date"], [F.col("landed_at").desc(), F.col("source_file").desc()]
-    )
-    return latest.select(
-        "ticker", "date", *BAR_VALUE_COLUMNS, *calendar_parts("date")
+    values = [F.col(landed).alias(landed.lower()) for landed in ("Adj_Close", "Close", "High", "Low", "Open", "Volume")]
+    day = F.to_date("Date")
+    return raw.select(
+        "ticker", day.alias("date"), *values, *calendar_parts(day),
+        F.col("landed_at").alias("_landed_at"), F.col("source_file").alias("_source_file"),
     )
 
 
-def fact_market_daily(silver_bars: DataFrame) -> DataFrame:
-    """Gold daily facts: every ticker's bars keyed by symbol and bar time (00:00 UTC)."""
+def normalize_bars(raw: DataFrame) -> DataFrame:
+    """Landed bars to typed rows, one per (ticker, date).
+
+    When a bar arrives more than once, the greatest ``landed_at`` wins (then the
+    greatest file name, so the choice is deterministic); identical repeats
+    collapse.
+    """
+    latest = latest_per_key(typed_bars(raw), ["ticker", "date"], [F.col(c).desc() for c in BAR_VERSION])
+    return latest.select(*SILVER_BAR_COLUMNS)
+
+
+def fact_market_daily(silver_bars: DataFrame, *carried: str) -> DataFrame:
+    """Gold daily facts: every ticker's bars keyed by symbol and bar time (00:00 UTC), with ``carried`` columns behind."""
     return silver_bars.select(
         F.col("ticker").alias("symbol"),
         utc_midnight("date").alias("Date"),
@@ -67,6 +65,7 @@ def fact_market_daily(silver_bars: DataFrame) -> DataFrame:
         F.col("open").alias("Open"),
         F.col("volume").alias("Volume"),
         *calendar_parts("date"),
+        *carried,
     )
 
 

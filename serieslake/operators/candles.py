@@ -113,24 +113,25 @@ def stream_candles(
     return _finish(agg, F.col("window.start"))
 
 
-def rollup_candles(candles: DataFrame, window: str = "1 day") -> DataFrame:
-    """Coarser candles from finer ones (for example five-minute candles to UTC days).
+def rollup_candles(candles: DataFrame, window: str = "1 day", watermark: str = "2 minutes") -> DataFrame:
+    """Coarser candles from finer ones (for example five-minute candles to UTC days), in batch or as a stream.
 
     Exact under the candle rules: the open of the wider window is the open of
     its earliest finer candle that has one (that candle holds the least
     ``(time, price)`` pair), the close that of the latest; high, low, volume
     and count combine directly.  Reading the Gold candle table this way never
-    touches the trades again.
+    touches the trades again.  On a stream, a window is emitted once the newest
+    candle starts ``watermark`` after its end.
     """
-    start = F.window("trade_timestamp", window).start
-    priced_open = F.when(F.col("open").isNotNull(), F.col("trade_timestamp"))
-    priced_close = F.when(F.col("close").isNotNull(), F.col("trade_timestamp"))
-    agg = candles.groupBy("symbol", start.alias("_start")).agg(
-        F.min_by("open", priced_open).alias("open"),
+    if candles.isStreaming:
+        candles = candles.withWatermark("trade_timestamp", watermark)
+    start = F.col("trade_timestamp")
+    agg = candles.groupBy("symbol", F.window("trade_timestamp", window).alias("window")).agg(
+        F.min_by("open", F.when(F.col("open").isNotNull(), start)).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", priced_close).alias("close"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), start)).alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("trade_count").alias("trade_count"),
     )
-    return _finish(agg, F.col("_start"))
+    return _finish(agg, F.col("window.start"))

@@ -103,11 +103,15 @@ def decode_cubes(payloads: DataFrame) -> DataFrame:
     )
 
 
+def dated_cells(cells: DataFrame) -> DataFrame:
+    """Cells with ``date``, the first day of their month."""
+    return cells.withColumn("date", parse_month("time"))
+
+
 def latest_cells(cells: DataFrame) -> DataFrame:
     """One row per (dataset, geo, series_code, date): the newest document wins."""
-    dated = cells.withColumn("date", parse_month("time"))
     return latest_per_key(
-        dated,
+        dated_cells(cells),
         ["dataset", "geo", "series_code", "date"],
         [F.col("landed_at").desc(), F.col("source_file").desc()],
     )

@@ -149,21 +149,28 @@ def revision_report(payloads: DataFrame) -> DataFrame:
     )
 
 
-def first_releases(vintages: DataFrame, catalog: DataFrame, frequency: str = "monthly") -> DataFrame:
-    """First published value of every date beside the latest one, for the series of one frequency.
+def published_values(vintages: DataFrame) -> DataFrame:
+    """Every published value: one row per (series_id, date, realtime_start).
 
     An observation was published on its ``realtime_start``.  Elements without a
     plain decimal value are ignored.  A publication delivered several times
     counts as in the document that landed last (then the greater file name),
-    there as its last element.  Dates that were never revised have revision 0.
+    there as its last element.
     """
-    series = catalog.where(F.col("frequency") == F.lit(frequency)).select(F.col("dataset").alias("series_id"), "symbol")
-    elements = explode_observations(vintages.join(series, "series_id", "left_semi")).where(
-        "value is not null and date is not null and realtime_start is not null"
-    )
-    published = elements.groupBy("series_id", "date", "realtime_start").agg(
+    elements = explode_observations(vintages).where("value is not null and date is not null and realtime_start is not null")
+    return elements.groupBy("series_id", "date", "realtime_start").agg(
         F.max_by("value", F.struct("landed_at", "source_file", "pos")).alias("value")
     )
+
+
+def first_releases(vintages: DataFrame, catalog: DataFrame, frequency: str = "monthly") -> DataFrame:
+    """First published value of every date beside the latest one, for the series of one frequency.
+
+    See ``published_values`` for what counts as published.  Dates that were never
+    revised have revision 0.
+    """
+    series = catalog.where(F.col("frequency") == F.lit(frequency)).select(F.col("dataset").alias("series_id"), "symbol")
+    published = published_values(vintages.join(series, "series_id", "left_semi"))
     releases = published.groupBy("series_id", "date").agg(
         F.min("realtime_start").alias("first_release"),
         F.min_by("value", "realtime_start").alias("first_value"),

@@ -32,6 +32,18 @@ def rows_year_over_year(df: DataFrame, keys: list[str], value: str = "value", la
     return percent_change(F.col(value), F.lag(value, lag).over(w))
 
 
+def rows_reached(rows: DataFrame, changed: DataFrame, after: int) -> DataFrame:
+    """The ``(symbol, date)`` of all rows whose values can differ once the ``changed`` ones do.
+
+    A change reaches its own row and the ``after`` next rows of the same symbol,
+    which is how far a rule that looks that many rows back carries it.
+    """
+    marks = changed.select("symbol", "date", F.lit(1).alias("_changed")).distinct()
+    w = Window.partitionBy("symbol").orderBy("date").rowsBetween(-after, 0)
+    marked = rows.select("symbol", "date").distinct().join(marks, ["symbol", "date"], "left")
+    return marked.withColumn("_reached", F.max("_changed").over(w)).where("_reached = 1").select("symbol", "date")
+
+
 def fact_macro(silver_obs: DataFrame, sliced_cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """The long indicator table: one row per (symbol, date).
 

@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 
 from serieslake.operators import analytics, bars as bars_op, candles as candles_op
 from serieslake.operators import cubes as cubes_op, observations as obs_op, series as series_op
-from serieslake.operators import tradestats, trades as trades_op
+from serieslake.operators import studies, tradestats, trades as trades_op
 from serieslake.plans import facts, jobs, reports
 from serieslake.session import new_run_folder
 from serieslake.sinks import tables
 from serieslake.sinks.tables import Lakehouse, read_table
 from serieslake.sources import ingest as ingest_src, landing
 from serieslake.sources.messages import quarantine_reason
-from serieslake.sources.raw import read_raw, stream_raw
+from serieslake.sources.raw import raw_files, read_raw, stream_raw
 from serieslake.streaming import trades as trade_streams
 
 
+BRONZE_BAR_COLUMNS = ("ticker", *landing.BAR_FRAME_COLUMNS)
+
+
 def _raw(spark, data_dir, name):
     # Calendar logic (dates of bars, arrival days, candle hours) is defined in UTC.
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -150,14 +153,14 @@ def gold_fact_macro_partition_refresh(
 
     The whole history is planned (CPI's 12-row base may lie in earlier
     years); only output rows of the chosen year are written, replacing
-    exactly those partitions of an existing table.
+    exactly those partitions.  Where there is no table yet, it is built first.
     """
     lake = _lake(spark, "fact_macro_refresh", lake_root)
     path = lake.path("gold", "fact_macro")
     macro = _macro(spark, data_dir)
-    facts.write_fact_macro(macro, path)
-    refreshed = tables.filter_by_spec(macro, {"year": year})
-    facts.write_fact_macro(refreshed, path)
+    if tables.existing_table(spark, path) is None:
+        facts.write_fact_macro(macro, path)
+    facts.write_fact_macro(tables.filter_by_spec(macro, {"year": year}), path)
     return read_table(spark, path).filter(F.col("year") == year).select(*series_op.FACT_MACRO_COLUMNS)
 
 
@@ -184,6 +187,22 @@ def gold_intraday_candles_stream(spark: SparkSession, data_dir: str, lake_root:
     return read_table(spark, path).select(*candles_op.CANDLE_COLUMNS)
 
 
+def candle_rollup_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Hourly and daily candles streamed from the Gold five-minute candles, each appended once its window closes."""
+    lake = _lake(spark, "candle_rollup", lake_root)
+    gold_intraday_candles_stream(spark, data_dir, lake.root)
+    finer = tables.stream_table(spark, lake.path("gold", "fact_market_intraday"))
+    parts = []
+    for granularity in ("hour", "day"):
+        name = f"candles_by_{granularity}"
+        path = lake.path("gold", name)
+        q = trade_streams.start_candle_rollup(finer, path, lake.checkpoint("gold", name), f"1 {granularity}", trigger="available_now")
+        q.awaitTermination()
+        # While no window has closed, the table has no file to take its columns from.
+        parts.append(spark.read.schema(finer.schema).parquet(path).select(F.lit(granularity).alias("granularity"), *candles_op.CANDLE_COLUMNS))
+    return parts[0].unionByName(parts[1])
+
+
 def trade_stream_chain(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Topic -> Bronze -> Silver trades -> candles, each hop its own table and checkpoint."""
     lake = _lake(spark, "trade_chain", lake_root)
@@ -233,6 +252,24 @@ def raw_to_panel_refresh(spark: SparkSession, data_dir: str, lake_root: str | No
     )
 
 
+def lakehouse_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Every layer table built from the raw inputs and registered by name, with the rows each name gives."""
+    lake = _lake(spark, "lakehouse", lake_root)
+    streams = ("trade_messages", "price_bars", "series_payloads", "cube_payloads")
+    raw = {name: stream_raw(spark, data_dir, name) for name in streams}
+    return jobs.build_lakehouse(spark, {**raw, "series_catalog": _raw(spark, data_dir, "series_catalog")}, lake)
+
+
+def market_daily_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """The daily market table kept current by the Silver and Gold stream jobs, read once both have caught up."""
+    lake = _lake(spark, "market_daily_stream", lake_root)
+    jobs.start_silver(spark, lake, "bars", stream_raw(spark, data_dir, "price_bars"), trigger="available_now").awaitTermination()
+    jobs.start_gold(spark, lake, "fact_market_daily", trigger="available_now").awaitTermination()
+    return read_table(spark, lake.path("gold", "fact_market_daily")).select(
+        "symbol", "Date", "Adj_Close", "Close", "High", "Low", "Open", "Volume", "year", "month", "day"
+    )
+
+
 def layer_tables(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Create the bronze, silver and gold namespaces (idempotent) and register tables in them.
 
@@ -460,15 +497,17 @@ def bronze_json_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
 
 
 def bronze_bar_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Landed bar files ingested incrementally into Bronze with lineage (drain and stop)."""
+    """Landed bar files ingested incrementally into Bronze with lineage (drain and stop).
+
+    Columns that later files bring follow behind the usual ones.
+    """
     lake = _lake(spark, "bronze_bars", lake_root)
     path = lake.path("bronze", "bars")
-    bars = stream_raw(spark, data_dir, "price_bars")
-    rows = ingest_src.with_lineage(bars.drop("landed_at"), F.col("source_file")).drop("source_file")
-    ingest_src.ingest(rows, path, lake.checkpoint("bronze", "bars"))
-    return read_table(spark, path, merge_schema=True).select(
-        "ticker", "Date", "Adj_Close", "Close", "High", "Low", "Open", "Volume", "_source_file", "_ingested_at"
-    )
+    ingest_src.ingest_parquet_files(spark, raw_files(data_dir, "price_bars"), path, lake.checkpoint("bronze", "bars"), "source_file")
+    table = read_table(spark, path, merge_schema=True).drop("landed_at", "ingest_date")
+    lineage = ("_source_file", "_ingested_at")
+    first = [c for c in BRONZE_BAR_COLUMNS if c in table.columns]
+    return table.select(*first, *lineage, *(c for c in table.columns if c not in (*first, *lineage)))
 
 
 # Bars analytics ---------------------------------------------------------------
@@ -509,6 +548,28 @@ def price_history(spark: SparkSession, data_dir: str, symbol: str = "ZRVN", star
     return reports.price_history(facts.fact_market_daily_frame(_raw(spark, data_dir, "price_bars")), symbol, start_date, end_date)
 
 
+# Studies -----------------------------------------------------------------------
+
+
+def _daily(spark, data_dir):
+    return facts.fact_market_daily_frame(_raw(spark, data_dir, "price_bars"))
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly panel with the US indicators as they were known at each month's end."""
+    return studies.point_in_time_panel(_daily(spark, data_dir), _raw(spark, data_dir, "series_vintages"))
+
+
+def release_market_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market return on the first trading day at or after each release of a monthly series, and over five days."""
+    return studies.release_reactions(indicator_first_release(spark, data_dir), rolling_volatility(spark, data_dir))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rebalanced portfolio of the strongest fifth of all tickers against their mean."""
+    return studies.momentum_backtest(_daily(spark, data_dir))
+
+
 # Panel analytics ----------------------------------------------------------------
 
 

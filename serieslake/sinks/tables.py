@@ -8,6 +8,7 @@ can be registered in it for SQL users.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -35,6 +36,10 @@ class Lakehouse:
         """Checkpoint folder of the stream writing a table, kept outside its data folder."""
         return f"{self.root.rstrip('/')}/_checkpoints/{layer.lower()}/{table}"
 
+    def changes(self, layer: str, table: str) -> str:
+        """Folder with the rows that streams changed in a table, for the streams that follow it."""
+        return f"{self.root.rstrip('/')}/_changes/{layer.lower()}/{table}"
+
 
 def create_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Idempotently create the ``bronze``, ``silver`` and ``gold`` namespaces.
@@ -49,13 +54,33 @@ def create_layers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return rows
 
 
-def register_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
-    """Point ``layer.name`` in the catalog at the table folder (replacing an older entry)."""
+def register_table(spark: SparkSession, layer: str, name: str, path: str) -> str:
+    """Make the table folder readable as ``layer.name`` and return that name.
+
+    An entry that already points at the folder and has its columns only learns
+    about new partitions; any other entry of that name is replaced.
+    """
+    table = f"{layer}.{name}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-    if any(column.isPartition for column in spark.catalog.listColumns(f"{layer}.{name}")):
-        spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+    if not _is_registered(spark, table, path):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet", schema=read_table(spark, path, merge_schema=True).schema)
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def _is_registered(spark: SparkSession, table: str, path: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    details = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    same_folder = _plain_path(details.get("Location") or "") == _plain_path(path)
+    return same_folder and set(spark.table(table).columns) == set(read_table(spark, path, merge_schema=True).columns)
+
+
+def _plain_path(path: str) -> str:
+    return path.removeprefix("file:").rstrip("/").replace("//", "/")
 
 
 def read_table(
@@ -285,28 +310,79 @@ def append_once(batch: DataFrame, path: str, keys: tuple[str, ...], partition_by
         batch.unpersist()
 
 
-def start_append_once(
+def keep_latest(
+    batch: DataFrame, path: str, keys: tuple[str, ...], version: tuple[str, ...], partition_by: tuple[str, ...], changes: str | None = None
+) -> None:
+    """Merge a batch into a table that holds one row per key, the one with the greatest ``version``.
+
+    The order in which versions arrive doesn't matter, and rows that are no
+    newer than the table's change nothing.  A key always falls into the same
+    partition, so only the partitions with newer rows are read whole and
+    replaced.  With ``changes``, the newer rows are also appended to that
+    folder, where a stream can follow the table; this happens first, so a batch
+    that is repeated after a failure may add them again but never misses any.
+    """
+    spark = batch.sparkSession
+    order = F.struct(*version)
+    newest = batch.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), order).alias("_row")).select("_row.*")
+    table = existing_table(spark, path, batch.schema)
+    if table is not None:
+        held = table.join(newest.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        held = held.select(*(F.col(k).alias(f"_held_{k}") for k in keys), order.alias("_held"))
+        newest = newest.join(held, [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys], "left")
+        newest = newest.where(F.col("_held").isNull() | (order > F.col("_held"))).select(*batch.columns)
+    newest = newest.checkpoint()
+    if newest.isEmpty():
+        return
+    if changes is not None:
+        newest.write.mode("append").parquet(changes)
+    merged = newest
+    if table is not None:
+        kept = table.select(*batch.columns).join(newest.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        merged = kept.join(newest.select(*keys), list(keys), "left_anti").unionByName(newest).checkpoint()
+    replace_partitions(merged, path, partition_by)
+
+
+def start_batches(
     df: DataFrame,
-    path: str,
+    write: Callable[[DataFrame], None],
     checkpoint: str,
-    keys: tuple[str, ...],
-    partition_by: tuple[str, ...],
     *,
-    fmt: str = "parquet",
     query_name: str | None = None,
     trigger: str = "continuous",
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Start a stream that adds each key once (see ``append_once``); triggers as in ``start_stream``."""
-    if trigger not in ("continuous", "available_now"):
-        raise ValueError(f"unknown trigger {trigger!r}")
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, _: append_once(batch, path, keys, partition_by, fmt)
-    )
+    """Start a stream that hands each micro-batch to ``write``; triggers as in ``start_stream``.
+
+    A batch may be repeated after a failure, so ``write`` has to cope with rows it has seen.
+    """
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: write(batch))
     if query_name:
         writer = writer.queryName(query_name)
-    when = {"availableNow": True} if trigger == "available_now" else {"processingTime": processing_time}
-    return writer.trigger(**when).start()
+    return writer.trigger(**_trigger(trigger, processing_time)).start()
+
+
+def start_append_once(
+    df: DataFrame, path: str, checkpoint: str, keys: tuple[str, ...], partition_by: tuple[str, ...], *, fmt: str = "parquet", **kwargs
+) -> StreamingQuery:
+    """Start a stream that adds each key once (see ``append_once``); options as in ``start_batches``."""
+    return start_batches(df, lambda batch: append_once(batch, path, keys, partition_by, fmt), checkpoint, **kwargs)
+
+
+def start_keep_latest(
+    df: DataFrame, path: str, checkpoint: str, keys: tuple[str, ...], version: tuple[str, ...], partition_by: tuple[str, ...],
+    *, changes: str | None = None, **kwargs,
+) -> StreamingQuery:
+    """Start a stream that keeps the greatest version of each key (see ``keep_latest``); options as in ``start_batches``."""
+    return start_batches(df, lambda batch: keep_latest(batch, path, keys, version, partition_by, changes), checkpoint, **kwargs)
+
+
+def _trigger(trigger: str, processing_time: str) -> dict:
+    if trigger == "continuous":
+        return {"processingTime": processing_time}
+    if trigger == "available_now":
+        return {"availableNow": True}
+    raise ValueError(f"unknown trigger {trigger!r}")
 
 
 def start_stream(
@@ -335,13 +411,7 @@ def start_stream(
         writer = writer.queryName(query_name)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if trigger == "continuous":
-        writer = writer.trigger(processingTime=processing_time)
-    elif trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    else:
-        raise ValueError(f"unknown trigger {trigger!r}")
-    return writer.start()
+    return writer.trigger(**_trigger(trigger, processing_time)).start()
 
 
 def drain(df: DataFrame, path: str, checkpoint: str, **kwargs) -> StreamingQuery:

@@ -75,16 +75,30 @@ def ingest_json_files(spark: SparkSession, landing: str, table_path: str, checkp
     return ingest(with_lineage(files.select(*cols), F.col("_source_file")), table_path, checkpoint)
 
 
-def ingest_parquet_files(spark: SparkSession, landing: str, table_path: str, checkpoint: str):
-    """Landed Parquet files to Bronze, accepting columns that appear over time.
+def remembered_schema(spark: SparkSession, landing: str, checkpoint: str) -> StructType:
+    """Columns to read landed files with: all that were known at the last start, and those that came since.
 
-    The stream schema is the union of what Bronze already holds and what has
-    landed, fixed before the stream starts (a running file stream cannot
-    change schema); older Bronze files read new columns as NULL.
+    A running file stream can't change its schema, so it is settled before each
+    start.  It is kept beside the checkpoint as a table without rows; a column
+    stays known after the files that brought it are gone.
     """
-    table = existing_table(spark, table_path)
-    lineage = ("_source_file", "_ingested_at", "ingest_date")
-    known = None if table is None else StructType([f for f in table.schema.fields if f.name not in lineage])
+    folder = f"{checkpoint.rstrip('/')}_columns"
+    remembered = existing_table(spark, folder)
+    known = None if remembered is None else remembered.schema
     schema = evolved_schema(spark, landing, known)
-    files = stream_landed_parquet(spark, landing, schema)
-    return ingest(with_lineage(files), table_path, checkpoint)
+    if schema != known:
+        spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(folder)
+    return schema
+
+
+def ingest_parquet_files(spark: SparkSession, landing: str, table_path: str, checkpoint: str, source_file: str | None = None):
+    """Landed Parquet files to Bronze, accepting columns that appear over time.
+
+    Older Bronze files read new columns as NULL.  ``source_file`` names a column
+    that tells where a row comes from; it becomes ``_source_file``, which
+    otherwise is the path of the file read.
+    """
+    files = stream_landed_parquet(spark, landing, remembered_schema(spark, landing, checkpoint))
+    if source_file is None:
+        return ingest(with_lineage(files), table_path, checkpoint)
+    return ingest(with_lineage(files, F.col(source_file)).drop(source_file), table_path, checkpoint)

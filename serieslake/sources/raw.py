@@ -24,6 +24,11 @@ def raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def raw_files(root: str, name: str) -> str:
+    """A raw table as file streams take it: a glob that matches the table alone, since they accept no single file."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one raw table under ``root``."""
     return spark.read.parquet(raw_path(root, name))
@@ -34,11 +39,10 @@ def stream_raw(spark: SparkSession, root: str, name: str, **options) -> DataFram
 
     The schema is taken from the files once (a footer read, no data scan) and
     then fixed, as a file stream requires; files that land in a table's folder
-    later are picked up.  The table is named by a glob that matches it alone,
-    because a file stream takes a folder or a glob but not a single file.
+    later are picked up.
     """
     schema = spark.read.parquet(raw_path(root, name)).schema
     reader = spark.readStream.schema(schema)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(raw_files(root, name))
