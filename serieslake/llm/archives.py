@@ -186,6 +186,8 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         block,
                     )
                 )
+            if not rows:  # A partition without pages leaves an empty archive.
+                continue
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names
             )

@@ -79,7 +79,9 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy()) / block_words / SHARD_SLOTS)).alias("shards"),
     )
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / 10_000))))
-    slots = runs.repartition("source_no", "run").select(
+    # A fixed number of tasks, because the few rows here turn into very many.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "source_no", "run").select(
         "source_no",
         "blocks",
         "shards",
@@ -147,7 +149,8 @@ def mix_sources(
     pieces = streamed.select("row_key", "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     low = F.greatest(F.col("start"), F.col("block") * block_words)
     high = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    taken = pieces.join(draw_slots(targets, block_words), ["source_no", "block"]).select(
+    # Spark can't foresee how many slots there are and would broadcast them.
+    taken = pieces.join(draw_slots(targets, block_words).hint("merge"), ["source_no", "block"]).select(
         "row_key", (low - F.col("start")).alias("from_word"), (high - low).alias("words"), "pass", "shard"
     )
     return with_source(sized.drop("part"), targets.drop("source_no")), taken

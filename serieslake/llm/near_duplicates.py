@@ -26,16 +26,16 @@ from pyspark.sql import functions as F
 
 from serieslake.llm.components import connected_components
 from serieslake.llm.stages import read_table, whole_groups, written
-from serieslake.llm.textscan import mix, shingle_sets
+from serieslake.llm.textscan import batch_runs, mix, shingle_sets
 
 #: Signature layout.  A pair at similarity 0.8 shares no band once in 300,000 cases, at 0.85 once in 10**8.
 BANDS, ROWS_PER_BAND = 32, 5
 _HASHES = BANDS * ROWS_PER_BAND
 #: A signature estimate may fall this far below the threshold (five standard deviations at 0.8) before a pair is ruled out.
 _ESTIMATE_SLACK = 0.16
-#: Leaders of one bucket, and shingles of one cluster, that are compared in one block.
+#: Leaders of one bucket, and documents and shingles of one cluster, that are compared in one block.
 BUCKET_BLOCK = 512
-CLUSTER_BLOCK_SHINGLES = 150_000
+CLUSTER_BLOCK_DOCS, CLUSTER_BLOCK_SHINGLES = 1000, 150_000
 
 _SKETCH_SCHEMA = "row_doc long, n_shingles long, set_high long, set_low long, bands array<long>, signature binary"
 
@@ -60,8 +60,7 @@ def _minima(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _sketcher(shingle_words: int):
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in batch_runs(batch, "row_text", 2 << 20):
                 sets, starts = shingle_sets(part["row_text"], shingle_words)
                 sizes = np.diff(starts)
                 full = np.flatnonzero(sizes)
@@ -175,7 +174,7 @@ def _confirmed_links(shingle_words: int, percent: int):
     """Links between documents of a cluster block pair that hold on their full shingle sets."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["cluster", "first_block", "second_block"]):
+        for table, starts in whole_groups(batches, ["cluster", "first_block", "second_block"], target_bytes=2 << 20):
             docs = table["row_doc"].to_numpy()
             sets, cuts = shingle_sets(table["row_text"], shingle_words)
             pairs = []
@@ -237,7 +236,9 @@ def near_duplicates(
         F.col("node").alias("row_doc"), F.col("component").alias("cluster")
     )
     sized = clusters.join(leaders.select("row_doc", "n_shingles"), "row_doc")
-    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / CLUSTER_BLOCK_SHINGLES).alias("blocks"))
+    blocks = sized.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.sum("n_shingles") / CLUSTER_BLOCK_SHINGLES, F.count("*") / CLUSTER_BLOCK_DOCS)).alias("blocks")
+    )
     dealt = (
         clusters.join(blocks, "cluster")
         .withColumn("own_block", F.pmod(F.xxhash64("row_doc"), "blocks"))

@@ -23,7 +23,7 @@ from serieslake.llm.stages import read_table
 _RAW = "|".join(rf"(?ai:<{name}(?=[\s/>])[^>]*(?<!/)>[^<]*+(?:<(?!/{name}[\s/>])[^<]*+)*+)" for name in ("script", "style"))
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|{_RAW}|<[/!?]?[A-Za-z?][^>]*(?:>|\Z)|[^<]+|<", re.S)
 _TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9:-]*)")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _HTML_SPACE = re.compile(r"\s+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -47,6 +47,8 @@ OUTSIDE_NAMES = frozenset(
     " cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related"
     " reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# First words of names that tell what a container has inside or beside it, as in "with-sidebar", not what it is.
+LAYOUT_NAMES = frozenset("has have hide hides no show shows with without".split())
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be but by for from had has have he her his i in is it its not of on or she that the their"
@@ -74,8 +76,9 @@ def _outside(tag: str, markup: str) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or "=" not in markup:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(markup))
-    return any(part.lower() in OUTSIDE_NAMES for part in _NAME_PARTS.findall(names))
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(markup)).split()
+    parts = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
+    return any(not OUTSIDE_NAMES.isdisjoint(own) and own[0] not in LAYOUT_NAMES for own in parts)
 
 
 def page_blocks(page: str) -> list[Block]:

@@ -23,7 +23,7 @@ from serieslake.llm.stages import read_table
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -50,7 +50,8 @@ def plain_spans(text: str) -> list[Span]:
             found.append((start, 0, end))
         at = text.find("@", max(at + 1, end))
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14:
@@ -165,7 +166,7 @@ _RUN_ITEM = re.compile(rf"plus|dot|\.|{_DIGIT_WORD}", re.I)
 
 # The written forms of "@" and "." in English, German, French and Spanish addresses.
 _AT, _DOT = "at|arroba|arobase|ät", "dot|punkt|point|punto"
-_BRACKETED = re.compile(rf"\s*[(\[{{<]\s*(?:({_AT}|@)|{_DOT}|\.)\s*[)\]}}>]\s*", re.I)
+_BRACKETED = re.compile(rf"(?:(?<!\s)\s++)?[(\[{{<]\s*(?:({_AT}|@)|{_DOT}|\.)\s*[)\]}}>]\s*", re.I)
 # "At some point afterwards" is no address.
 _NO_DOMAIN = rf"(?:the|a|an|this|that)\b|(?:some|any|one|what|which|every)\s+point\s+[a-z]{{7,}}\b(?!\s+(?:{_DOT})\s)"
 _SPOKEN = re.compile(

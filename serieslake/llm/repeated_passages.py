@@ -28,11 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.stages import read_table, whole_groups
-from serieslake.llm.textscan import Fingerprints, mix, utf8_column
+from serieslake.llm.textscan import Fingerprints, batch_runs, mix, utf8_column
 
 #: Length of the substrings that serve as anchors.  Longer ones are rarer in unrelated texts but denser.
 ANCHOR_BYTES = 16
-_ROWS_AT_ONCE = 1000
+#: Text that a task scans at once.  Scans need many times the memory of their text, so this bounds them; a longer text is scanned alone.
+_SCAN_BYTES = 2 << 20
 
 
 def anchored_pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -96,8 +97,7 @@ def _anchor_rows(min_bytes: int, buckets: int):
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                part = batch.slice(at, _ROWS_AT_ONCE)
+            for part in batch_runs(batch, "row_text", _SCAN_BYTES):
                 anchors, row, _, _ = anchored_pieces(*utf8_column(part["row_text"]), min_bytes)
                 docs = part["row_doc"].to_numpy()[row]
                 order = np.lexsort((anchors, docs))
@@ -146,8 +146,7 @@ def _shared_pieces(min_bytes: int, buckets: int):
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                part = batch.slice(at, _ROWS_AT_ONCE)
+            for part in batch_runs(batch, "row_text", _SCAN_BYTES):
                 data, offsets = utf8_column(part["row_text"])
                 anchors, row, starts, windows = anchored_pieces(data, offsets, min_bytes)
                 lists = part["anchors"]
@@ -295,8 +294,7 @@ def _repeat_spans(min_bytes: int):
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the spans of each text and join what is left."""
     for batch in batches:
-        for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            part = batch.slice(at, _ROWS_AT_ONCE)
+        for part in batch_runs(batch, "row_text", _SCAN_BYTES):
             data, offsets = utf8_column(part["row_text"])
             lists = part["starts"]
             counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)

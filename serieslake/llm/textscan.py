@@ -76,6 +76,14 @@ def text_runs(column: pa.Array, target_bytes: int = 1 << 20) -> Iterator[pa.Arra
         at, done = stop, int(ends[stop - 1])
 
 
+def batch_runs(batch: pa.RecordBatch, column: str, target_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows by the size of one text column, as ``text_runs`` cuts it."""
+    at = 0
+    for run in text_runs(batch[column], target_bytes):
+        yield batch.slice(at, len(run))
+        at += len(run)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values so that any part of the result is usable as a hash."""
     values = values ^ (values >> np.uint64(31))

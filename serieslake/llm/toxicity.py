@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from serieslake.llm.stages import read_table
 from serieslake.llm.textscan import Fingerprints, mix, text_runs, utf8_column
 
-#: Hashed feature space, and the documents of each kind that training may use.
+#: Hashed feature space.
 FEATURE_BITS = 20
-MAX_POSITIVE, MAX_UNLABELLED = 10_000, 20_000
 #: A feature counts if it stands in so many texts of the toxic sample and its shares in both samples differ by so many standard errors.
 LEAST_TEXTS, LEAST_DEVIATION = 5, 6
 #: Where toxic text is rare, its share counts this many times in the risk, up to the given prior, so that fewer toxic texts are missed.
@@ -172,31 +171,36 @@ def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(run)
 
 
-def _sample(texts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _sample(texts: DataFrame, limit: int, only: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of the ``limit`` texts with the least hashes of text and id, so that copies enter in proportion.
 
-    The bound is found on the hashes alone, so texts are hashed where they are
-    read and only the features of the chosen ones move.  Rows that tie at the
-    bound hold the same text, so it does not matter which of them are taken.
+    ``only`` restricts the choice to documents in it.  The choice is made on ids
+    and hashes, of which at most ``limit`` are then sent to the texts; only the
+    features of the chosen texts move.  Rows with one hash hold the same text.
     """
-    hashed = texts.select(F.xxhash64("row_text", "row_doc", F.lit(3)).alias("row_hash"), "row_text")
-    bound = hashed.select("row_hash").orderBy("row_hash").limit(limit).agg(F.max("row_hash")).first()[0]
-    if bound is None:
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    chosen = hashed.where(F.col("row_hash") <= bound).mapInArrow(_featurize, "row_hash long, features array<int>")
+    hashed = texts.select("row_doc", F.xxhash64("row_text", "row_doc", F.lit(3)).alias("row_hash"), "row_text")
+    hashes = hashed.select("row_doc", "row_hash")
+    if only is not None:
+        hashes = hashes.join(only, "row_doc", "left_semi")
+    first = F.broadcast(hashes.select("row_hash").orderBy("row_hash").limit(limit))
+    chosen = hashed.join(first, "row_hash", "left_semi").select("row_hash", "row_text").mapInArrow(_featurize, "row_hash long, features array<int>")
     lists = chosen.orderBy("row_hash").limit(limit).select("features").toArrow()["features"]
+    if not len(lists):
+        return np.zeros(0, np.int64), np.zeros(1, np.int64)
     sizes = np.concatenate([part.value_lengths().to_numpy() for part in lists.chunks])
     features = np.concatenate([part.flatten().to_numpy() for part in lists.chunks])
     return features, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, *, most_positive: int = 10_000, most_unlabelled: int = 20_000
+) -> ToxicityModel:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     Confirmed toxic texts are the positives, all texts the unlabelled part, and
     the toxic share of the labels (raised by ``RARE_WEIGHT`` where it is small) is
-    the class prior.  At most ``MAX_POSITIVE`` and ``MAX_UNLABELLED`` texts are
-    used, the same ones in every run.  NULL labels and texts are left out.  Without any toxic label
+    the class prior.  Training uses at most ``most_positive`` and
+    ``most_unlabelled`` texts, chosen by hash, so the same ones in every run.  NULL labels and texts are left out.  Without any toxic label
     every text scores the prior, at least 0.1 %.
     """
     labels = labels.select(F.col("doc_id").alias("label_doc"), F.col("toxic").alias("label_toxic")).where(
@@ -207,8 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = float(share or 0)
     prior = min(0.5, max(0.001, share, min(RARE_PRIOR, RARE_WEIGHT * share)))
     toxic = labels.where("label_toxic = 1").select(F.col("label_doc").alias("row_doc"))
-    positive = _sample(texts.join(toxic, "row_doc", "left_semi"), MAX_POSITIVE)
-    return train_nnpu(positive, _sample(texts, MAX_UNLABELLED), prior)
+    return train_nnpu(_sample(texts, most_positive, toxic), _sample(texts, most_unlabelled), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score_col: str = "score") -> DataFrame:

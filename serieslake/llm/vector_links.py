@@ -30,7 +30,8 @@ BLOCK_VECTORS = 3000
 MOST_CELLS, PIVOT_SAMPLE = 128, 4096
 #: Nodes with no more vectors are not divided further.
 _LEAF_VECTORS = 24
-_ROUNDING = 1e-9
+# Distances of near vectors are off by up to about 2e-8; pairs that near the threshold are left to the exact test.
+_ROUNDING = 1e-7
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
