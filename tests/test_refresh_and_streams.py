@@ -5,11 +5,13 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from serieslake.operators import candles as candles_op
 from serieslake.plans import facts, incremental, jobs
 from serieslake.sinks import tables
+from serieslake.sinks.generations import read_together, replace_together
 from serieslake.sinks.tables import Lakehouse, read_table
 from serieslake.sources.ingest import ingest_parquet_files
 from serieslake.streaming.trades import start_candle_rollup
@@ -162,6 +164,28 @@ def test_new_columns_of_landed_files_stay_known(spark, scratch):
     assert sorted(r["note"] or "" for r in table.collect()) == ["", "", "x"] and {r["_source_file"] for r in table.collect()} == {"f"}
 
 
+def test_partitions_change_together_or_not_at_all(spark, scratch):
+    path = f"{scratch}/table"
+
+    def frame(values):
+        return spark.createDataFrame([(k, v) for k, v in values.items()], "k int, v string")
+
+    def now():
+        return {r["k"]: r["v"] for r in read_together(spark, path).collect()}
+
+    replace_together(frame({1: "a", 2: "a", None: "a"}), path, ("k",))
+    # The row of partition 2 fails while the others are written.
+    broken = frame({1: "b", 2: "b", 3: "b"}).withColumn("v", F.when(F.col("k") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("v")))
+    with pytest.raises(PySparkException):
+        replace_together(broken, path, ("k",))
+    # A write that dies after its data and before its commit leaves a whole generation that nothing names.
+    frame({1: "x"}).write.partitionBy("k").parquet(f"{path}/data/generation=g9-left")
+    assert now() == {1: "a", 2: "a", None: "a"}
+    replace_together(frame({1: "b", 3: "b"}), path, ("k",))
+    replace_together(frame({}), path, ("k",))
+    assert now() == {1: "b", 2: "a", 3: "b", None: "a"}
+
+
 def test_registered_tables_follow_their_folder(spark, scratch):
     lake = Lakehouse(f"{scratch}/lake")
     path = lake.path("gold", "followed")
