@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from serieslake import duckdb_sql, runs
 from serieslake.operators import candles as candles_op
 from serieslake.plans import facts, incremental, jobs
 from serieslake.sinks import tables
@@ -15,6 +16,7 @@ from serieslake.sinks.generations import read_together, replace_together
 from serieslake.sinks.tables import Lakehouse, read_table
 from serieslake.sources.ingest import ingest_parquet_files
 from serieslake.streaming.trades import start_candle_rollup
+from tests.frames import duckdb_frame
 
 BARS = (
     "ticker string, Date timestamp, Adj_Close double, Close double, High double, Low double, Open double, Volume long, "
@@ -140,9 +142,9 @@ def test_rolled_up_candles_appear_once_when_their_window_closes(spark, scratch):
     def candle(time, first, last, volume=1.0):
         return (datetime.fromisoformat(f"2025-03-03 {time}"), "S", first, 9.0, 1.0, last, volume, 2)
 
-    runs = [[candle("10:00", None, None, None), candle("10:05", 2.0, 3.0), candle("10:55", 4.0, None)], [candle("11:05", 5.0, 6.0)], [candle("12:10", 7.0, 8.0)]]
+    arrivals = [[candle("10:00", None, None, None), candle("10:05", 2.0, 3.0), candle("10:55", 4.0, None)], [candle("11:05", 5.0, 6.0)], [candle("12:10", 7.0, 8.0)]]
     found = []
-    for part in runs:
+    for part in arrivals:
         spark.createDataFrame(part, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/candles")
         stream = tables.stream_table(spark, f"{scratch}/candles")
         start_candle_rollup(stream, f"{scratch}/hours", f"{scratch}/ck", "1 hour", trigger="available_now").awaitTermination()
@@ -197,3 +199,19 @@ def test_registered_tables_follow_their_folder(spark, scratch):
     tables.write_table(spark.range(5), other)
     tables.register_table(spark, "gold", "followed", other)
     assert spark.table("gold.followed").count() == 5
+
+
+def test_lakehouse_inventory_counts_every_table_and_stays(spark, odd, scratch):
+    expected = {
+        ("silver", "bars"): duckdb_sql.SILVER_BARS_SQL, ("silver", "observations"): duckdb_sql.SILVER_OBSERVATIONS_SQL,
+        ("silver", "cube_observations"): duckdb_sql.SILVER_CUBE_OBSERVATIONS_SQL, ("gold", "fact_macro"): duckdb_sql.GOLD_FACT_MACRO_SQL,
+        ("gold", "fact_market_daily"): duckdb_sql.GOLD_FACT_MARKET_DAILY_SQL, ("gold", "fact_market_macro"): duckdb_sql.GOLD_FACT_MARKET_MACRO_SQL,
+        ("gold", "fact_market_intraday"): duckdb_sql.FIVE_MINUTE_CANDLES_SQL,
+        ("bronze", "bars"): "SELECT * FROM price_bars", ("bronze", "trades"): "SELECT * FROM trade_messages",
+        ("bronze", "documents"): "SELECT body FROM series_payloads UNION ALL SELECT body FROM cube_payloads",
+    }
+    expected = {name: len(duckdb_frame(odd, sql)) for name, sql in expected.items()}
+    for _ in range(2):
+        rows = runs.lakehouse_build(spark, odd, lake_root=f"{scratch}/lake").collect()
+        found = {(r["layer"], r["table_name"]): r["n_rows"] for r in rows}
+        assert len(rows) == 11 and found.pop(("silver", "trades")) > 0 and found == expected
