@@ -42,46 +42,66 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (left @ right.T)))
 
 
+def _runs(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers from each ``low`` up to its ``high``, one run after the other."""
+    sizes = high - low
+    return np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+
+
 class CoverTree:
-    """A cover tree over unit vectors; ``order`` lists them so that each node holds the run ``low`` to ``high``."""
+    """A cover tree over unit vectors, which ``order`` lists so that each node holds the run ``low`` to ``high``.
+
+    Nodes are numbered depth first; ``span`` counts the nodes from a node to the end of its subtree.
+    """
+
+    FIELDS = ("centre", "radius", "low", "high", "span")
 
     def __init__(self, vectors: np.ndarray):
-        self.order: list[int] = []
-        self.centre: list[int] = []
-        self.radius: list[float] = []
-        self.low: list[int] = []
-        self.high: list[int] = []
-        self.children: list[list[int]] = []
-        self._vectors = vectors
-        self._grow(np.arange(len(vectors)), 0, 2.0)
-        self.order = np.array(self.order)
+        self._input, order = vectors, []
+        nodes: list[list] = []
+        self._grow(nodes, order, np.arange(len(vectors)), 0, 2.0)
+        self.order = np.array(order)
         self.vectors = vectors[self.order]
         place = np.empty(len(vectors), np.int64)
         place[self.order] = np.arange(len(vectors))
+        self.centre, self.radius, self.low, self.high, self.span = (np.array(column) for column in zip(*nodes, strict=True))
         self.centre = place[self.centre]
-        self.radius, self.low, self.high = np.array(self.radius), np.array(self.low), np.array(self.high)
+        del self._input
+
+    @classmethod
+    def restored(cls, vectors: np.ndarray, fields: dict[str, np.ndarray]) -> CoverTree:
+        """A tree from its written fields and its unit vectors in the tree's order."""
+        tree = cls.__new__(cls)
+        tree.vectors, tree.order = vectors, np.arange(len(vectors))
+        vars(tree).update(fields)
+        return tree
 
-    def _grow(self, members: np.ndarray, centre: int, scale: float) -> int:
+    def _grow(self, nodes: list[list], order: list[int], members: np.ndarray, centre: int, scale: float) -> None:
         """Add a node for ``members``, which lie within ``scale`` of the vector ``centre``."""
-        node = len(self.centre)
-        reach = _distances(self._vectors[centre][None, :], self._vectors[members])[0]
-        self.centre.append(centre)
-        self.radius.append(float(reach.max()) if len(members) > 1 else 0.0)
-        self.low.append(len(self.order))
-        self.high.append(0)
-        self.children.append([])
+        vectors = self._input[members]
+        reach = _distances(self._input[centre][None, :], vectors)[0]
+        node = [centre, float(reach.max()) if len(members) > 1 else 0.0, len(order), 0, len(nodes)]
+        nodes.append(node)
         if len(members) <= _LEAF_VECTORS or scale < 1e-6:
-            self.order += members.tolist()
+            order += members.tolist()
         else:
-            rest, head = members, centre
-            while len(rest):
-                near = self._vectors[rest] @ self._vectors[head] >= 1 - scale**2 / 8
-                near |= rest == head
-                self.children[node].append(self._grow(rest[near], head, scale / 2))
-                rest = rest[~near]
-                head = int(rest[0]) if len(rest) else head
-        self.high[node] = len(self.order)
-        return node
+            free, head = np.ones(len(members), bool), centre
+            while True:
+                near = free & ((vectors @ self._input[head] >= 1 - scale**2 / 8) | (members == head))
+                self._grow(nodes, order, members[near], head, scale / 2)
+                free &= ~near
+                if not free.any():
+                    break
+                head = int(members[free.argmax()])
+        node[3], node[4] = len(order), len(nodes) - node[4]
+
+    def below(self, node: int) -> list[int]:
+        """The children of a node, or the node itself if it has none."""
+        found, child, end = [], node + 1, node + int(self.span[node])
+        while child < end:
+            found.append(child)
+            child += int(self.span[child])
+        return found or [node]
 
 
 def _linked_pairs(one: CoverTree, two: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -90,30 +110,35 @@ def _linked_pairs(one: CoverTree, two: CoverTree, cosine: float) -> Iterator[tup
     todo = [(np.array([0]), np.array([0]))]
     while todo:
         left, right = todo.pop()
-        for at in range(0, len(left), 512):
-            part = left[at : at + 512]
-            apart = _distances(one.vectors[one.centre[part]], two.vectors[two.centre[right]])
-            reach = one.radius[part][:, None] + two.radius[right][None, :]
-            near = apart <= most + reach + _ROUNDING
+        # Nodes of like radius share one bound, so that a single comparison drops nearly all pairs.
+        level = np.ceil(np.log2(np.maximum(two.radius[right], 2.0**-6)))
+        for at, step in ((at, step) for step in np.unique(level) for at in range(0, len(left), 512)):
+            part, others = left[at : at + 512], right[level == step]
+            products = one.vectors[one.centre[part]] @ two.vectors[two.centre[others]].T
+            bound = np.minimum(most + one.radius[part] + two.radius[others].max() + _ROUNDING, 2)
+            close = products >= (1 - bound**2 / 2 - _ROUNDING)[:, None]
+            rows, columns = np.divmod(np.flatnonzero(close), len(others))
+            apart = np.sqrt(np.maximum(0, 2 - 2 * products[rows, columns]))
+            reach = one.radius[part[rows]] + two.radius[others[columns]]
             inside = apart + reach <= most - _ROUNDING
-            rows, columns = np.nonzero(inside)
-            if len(rows):
-                yield part[rows], right[columns], np.True_
-            near &= ~inside
-            for row in np.flatnonzero(near.any(axis=1)).tolist():
-                a, others = int(part[row]), right[near[row]]
-                deeper = one.children[a]
-                leaves = np.array([not two.children[b] for b in others.tolist()])
-                if not deeper and leaves.any():
-                    places = np.concatenate([np.arange(two.low[b], two.high[b]) for b in others[leaves].tolist()])
+            if inside.any():
+                yield part[rows[inside]], others[columns[inside]], np.True_
+            near = ~inside & (apart <= most + reach + _ROUNDING)
+            rows, columns = rows[near], columns[near]
+            for group in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows)) + 1):
+                if not len(group):
+                    continue
+                a, found = int(part[rows[group[0]]]), others[columns[group]]
+                leaves = two.span[found] == 1
+                if one.span[a] == 1 and leaves.any():
+                    places = _runs(two.low[found[leaves]], two.high[found[leaves]])
                     own = np.arange(one.low[a], one.high[a])
-                    rows, columns = np.nonzero(one.vectors[own] @ two.vectors[places].T >= cosine)
-                    if len(rows):
-                        yield own[rows], places[columns], np.False_
-                    others = others[~leaves]
-                if len(others):
-                    below = [child for b in others.tolist() for child in (two.children[b] or [b])]
-                    todo.append((np.array(deeper or [a]), np.array(below)))
+                    ends = np.nonzero(one.vectors[own] @ two.vectors[places].T >= cosine)
+                    if len(ends[0]):
+                        yield own[ends[0]], places[ends[1]], np.False_
+                    found = found[~leaves]
+                if len(found):
+                    todo.append((np.array(one.below(a)), np.array([child for b in found.tolist() for child in two.below(b)])))
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -130,19 +155,20 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def link_blocks(
-    one: np.ndarray, one_copies: np.ndarray, two: np.ndarray | None, two_copies: np.ndarray | None, cosine: float
+    first: CoverTree, first_copies: np.ndarray, second: CoverTree | None, second_copies: np.ndarray | None, cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Link counts and component roots of the vectors of one block (``two`` is None) or between two blocks.
+    """Link counts and component roots of the vectors of one tree (``second`` is None) or between two trees.
 
-    Counts include copies, and within a block each vector itself.  Roots are
-    places in ``one`` followed by ``two``.
+    Counts include copies, and within a tree each vector itself.  Copies, counts
+    and roots follow the order of the trees; roots are places in ``first``
+    followed by ``second``.
     """
-    first = CoverTree(_unit(one))
-    second = first if two is None else CoverTree(_unit(two))
-    copies = [one_copies[first.order], (one_copies if two is None else two_copies)[second.order]]
+    alone = second is None
+    second = first if alone else second
+    copies = [first_copies, first_copies if alone else second_copies]
     totals = [np.concatenate([[0], np.cumsum(c)]) for c in copies]
     added = [np.zeros(len(c) + 1, np.int64) for c in copies]
-    offset = 0 if two is None else len(one)
+    offset = 0 if alone else len(first.order)
     edges = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for left, right, whole in _linked_pairs(first, second, cosine):
         if not whole:
@@ -157,17 +183,13 @@ def link_blocks(
             weight = totals[1 - side][other.high[others]] - totals[1 - side][other.low[others]]
             np.add.at(added[side], tree.low[nodes], weight)
             np.add.at(added[side], tree.high[nodes], -weight)
-            sizes = tree.high[nodes] - tree.low[nodes]
-            run = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - tree.low[nodes], sizes)
-            edges.append((run + offset * side, np.repeat(other.low[others], sizes) + offset * (1 - side)))
+            run = _runs(tree.low[nodes], tree.high[nodes])
+            heads = np.repeat(other.low[others], tree.high[nodes] - tree.low[nodes])
+            edges.append((run + offset * side, heads + offset * (1 - side)))
     counts = [np.cumsum(a)[:-1] for a in added]
-    size = len(one) + (0 if two is None else len(two))
+    size = len(first.order) + (0 if alone else len(second.order))
     root = _roots(size, np.concatenate([a for a, _ in edges]), np.concatenate([b for _, b in edges]))
-    places = first.order if two is None else np.concatenate([first.order, second.order + len(one)])
-    found, roots = np.empty(size, np.int64), np.empty(size, np.int64)
-    found[places] = counts[0] if two is None else np.concatenate(counts)
-    roots[places] = places[root]
-    return found, roots
+    return counts[0] if alone else np.concatenate(counts), root
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,6 +211,32 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float64).reshape(len(rows), -1)
 
 
+_TREE_TYPE = (
+    "struct<leader: array<long>, copies: array<long>, points: binary, "
+    "centre: array<long>, radius: array<double>, low: array<long>, high: array<long>, span: array<long>>"
+)
+
+
+def _grow_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the vectors of each block by their cover tree, grown once however many blocks it meets."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block = batch["block"][row].values
+            tree = CoverTree(_unit(_matrix(block.field("packed"))))
+            fields = {name: block.field(name).to_numpy()[tree.order] for name in ("leader", "copies")}
+            fields |= {"points": tree.vectors.tobytes()} | {name: getattr(tree, name) for name in CoverTree.FIELDS}
+            grown = pa.StructArray.from_arrays([pa.array([value]) for value in fields.values()], list(fields))
+            keys = ["length", "cell", "part"]
+            yield pa.RecordBatch.from_arrays([*(batch[name].slice(row, 1) for name in keys), grown], [*keys, "block"])
+
+
+def _read_tree(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, CoverTree]:
+    """Leaders, copies and cover tree of a block."""
+    fields = {name: block[name].values.to_numpy() for name in ("leader", "copies", *CoverTree.FIELDS)}
+    leader, copies = fields.pop("leader"), fields.pop("copies")
+    return leader, copies, CoverTree.restored(np.frombuffer(block["points"].as_py(), np.float64).reshape(len(leader), -1), fields)
+
+
 def _pivots(distinct: DataFrame, count: int) -> dict[int, np.ndarray]:
     """Spread-out vectors of a sample, by vector length: each next one is the farthest from those before."""
     cells = min(MOST_CELLS, -(-count // BLOCK_VECTORS))
@@ -252,21 +300,18 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         .groupBy("length", "cell", "part")
         .agg(F.sort_array(F.collect_list(F.struct("leader", "copies", "packed"))).alias("block"))
     )
-    blocks = written(blocks, "vector-blocks")
+    blocks = written(blocks.mapInArrow(_grow_trees, f"length long, cell long, part long, block {_TREE_TYPE}"), "vector-trees")
     others = blocks.withColumnsRenamed({"cell": "other_cell", "part": "other_part", "block": "other_block"})
     met = pairs.join(blocks, ["length", "cell", "part"]).join(others, ["length", "other_cell", "other_part"])
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                sides = [batch[name][row].values for name in ("block", "other_block")]
                 same = batch["cell"][row] == batch["other_cell"][row] and batch["part"][row] == batch["other_part"][row]
-                leaders, copies, points = zip(
-                    *((s.field("leader").to_numpy(), s.field("copies").to_numpy(), _matrix(s.field("packed"))) for s in sides[: 2 - same]),
-                    strict=True,
-                )
-                counts, roots = link_blocks(points[0], copies[0], None if same else points[1], None if same else copies[1], cosine)
-                leader = np.concatenate(leaders)
+                leader, copies, tree = _read_tree(batch["block"][row])
+                others, other_copies, other_tree = (leader[:0], None, None) if same else _read_tree(batch["other_block"][row])
+                counts, roots = link_blocks(tree, copies, other_tree, other_copies, cosine)
+                leader = np.concatenate([leader, others])
                 linked = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(leader[linked]), pa.array(counts[linked]), pa.array(leader[roots[linked]])], ["leader", "links", "root"]

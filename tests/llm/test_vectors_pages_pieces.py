@@ -12,7 +12,7 @@ from serieslake.llm.archives import chunked, read_archives, unchunked, write_arc
 from serieslake.llm.components import connected_components
 from serieslake.llm.page_text import main_text, page_text
 from serieslake.llm.sentence_pieces import decode_pieces, default_model, encode_pieces
-from serieslake.llm.vector_links import link_blocks, linked_vectors
+from serieslake.llm.vector_links import CoverTree, link_blocks, linked_vectors
 
 
 def brute_links(vectors, cosine=0.9):
@@ -49,10 +49,11 @@ def test_two_blocks_link_like_one():
     vectors = sample_vectors()
     ones = np.ones(len(vectors), np.int64)
     counts, _ = brute_links(vectors)
-    left, right = vectors[:250], vectors[250:]
-    within = [link_blocks(part, ones[: len(part)], None, None, 0.9)[0] for part in (left, right)]
+    left, right = (CoverTree(part / np.linalg.norm(part, axis=1, keepdims=True)) for part in (vectors[:250], vectors[250:]))
+    within = [link_blocks(tree, ones[: len(tree.order)], None, None, 0.9)[0] for tree in (left, right)]
     across, _ = link_blocks(left, ones[:250], right, ones[250:], 0.9)
-    assert np.array_equal(np.concatenate(within) - 1 + across, counts)
+    order = np.concatenate([left.order, right.order + 250])
+    assert np.array_equal(np.concatenate(within) - 1 + across, np.array(counts)[order])
 
 
 def test_components_of_chains_stars_and_odd_edges(spark):
