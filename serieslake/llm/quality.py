@@ -3,14 +3,16 @@
 Fixed cut-offs treat a source of recipes like a source of court rulings.  Here
 the measures of all texts feed mergeable quantile sketches per language and
 source, whose quartiles say what is usual there; a text far outside is dropped.
-Everything is built-in DataFrame functions.
+A sketch counts values in bins of about 1 % width, so sketches merge by adding
+counts and every run gives the same limits.  Everything is built-in DataFrame
+functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from serieslake.llm.stages import read_table, written
@@ -22,8 +24,8 @@ SYMBOLS = "#*$%&|<>"
 EXCESS_RULES = {"symbol_share": 0.05, "repeated_share": 0.35, "duplicate_line_share": 0.4}
 #: Times the quartile distance that a measure may lie outside of the quartiles.
 FENCE = 3.0
-#: Groups with fewer texts take the thresholds of their language, languages those of all texts.
-LEAST_GROUP = 200
+#: The limits of a language count like so many texts in those of its sources, and the limits of all texts in a language's.
+PRIOR_TEXTS = 20
 
 
 def _let(value: Column, use) -> Column:
@@ -104,33 +106,47 @@ def _shares(measures: DataFrame) -> DataFrame:
     )
 
 
-def _thresholds(shares: DataFrame) -> DataFrame:
-    """Upper limits per language and source, from sketches that merge upwards for small groups."""
-    measures = [*EXCESS_RULES, "word_length"]
-    sketches = shares.groupBy("rule_lang", "rule_source").agg(
-        F.count("*").alias("texts"), *(F.kll_sketch_agg_double(F.col(m)).alias(m) for m in measures)
+def _sketches(shares: DataFrame) -> DataFrame:
+    """Number of texts by language, source, measure and bin; a measure has some 2,000 bins at most."""
+    bins = [
+        F.struct(F.lit(m).alias("measure"), F.floor(100 * F.log1p(100 * F.col(m))).alias("bin")) for m in (*EXCESS_RULES, "word_length")
+    ]
+    return (
+        shares.select("rule_lang", "rule_source", F.inline(F.array(*bins)))
+        .groupBy("rule_lang", "rule_source", "measure", "bin")
+        .agg(F.count("*").alias("texts"))
     )
 
-    def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(
-            F.sum("texts").alias("texts"), *(F.kll_merge_agg_double(F.col(m)).alias(m) for m in measures)
-        )
 
-    by_lang = merged("rule_lang").select(
-        "rule_lang", F.col("texts").alias("lang_texts"), *(F.col(m).alias(f"lang_{m}") for m in measures)
+def _fences(sketches: DataFrame, *keys: str) -> DataFrame:
+    """Upper fence of every measure and its number of texts, from the merged sketches of each group of ``keys``."""
+    group = Window.partitionBy(*keys, "measure")
+    counted = (
+        sketches.groupBy(*keys, "measure", "bin")
+        .agg(F.sum("texts").alias("texts"))
+        .withColumns({"below": F.sum("texts").over(group.orderBy("bin")), "texts": F.sum("texts").over(group)})
+        .withColumn("value", F.expm1(F.col("bin") / 100) / 100)
+    )
+    low, high = (F.min(F.when(4 * F.col("below") >= quarter * F.col("texts"), F.col("value"))) for quarter in (1, 3))
+    return counted.groupBy(*keys, "measure").agg((high + FENCE * (high - low)).alias("fence"), F.max("texts").alias("texts"))
+
+
+def _thresholds(shares: DataFrame) -> DataFrame:
+    """Upper limits per language and source; the fewer texts a group has, the more the wider group decides."""
+    sketches = written(_sketches(shares), "quality-sketches")
+    own = _fences(sketches, "rule_lang", "rule_source")
+    by_lang = _fences(sketches, "rule_lang").withColumnsRenamed({"fence": "lang_fence", "texts": "lang_texts"})
+    overall = _fences(sketches).select("measure", F.col("fence").alias("all_fence"))
+
+    def blended(fence: str, texts: str, wider: Column) -> Column:
+        return (F.col(fence) * F.col(texts) + wider * PRIOR_TEXTS) / (F.col(texts) + PRIOR_TEXTS)
+
+    limit = blended("fence", "texts", blended("lang_fence", "lang_texts", F.col("all_fence")))
+    # The fences of all texts are one row for each measure.
+    joined = own.join(by_lang, ["rule_lang", "measure"]).join(F.broadcast(overall), "measure").withColumn("limit", limit)
+    return joined.groupBy("rule_lang", "rule_source").agg(
+        *(F.max(F.when(F.col("measure") == m, F.col("limit"))).alias(f"most_{m}") for m in (*EXCESS_RULES, "word_length"))
     )
-    overall = merged().select(*(F.col(m).alias(f"all_{m}") for m in measures))
-
-    def limits(m: str) -> list[Column]:
-        sketch = F.when(F.col("texts") >= LEAST_GROUP, F.col(m)).when(
-            F.col("lang_texts") >= LEAST_GROUP, F.col(f"lang_{m}")
-        ).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return [(high + FENCE * (high - low)).alias(f"most_{m}")]
-
-    # One row holds the sketches of all texts.
-    joined = sketches.join(by_lang, "rule_lang").join(F.broadcast(overall))
-    return joined.select("rule_lang", "rule_source", *(limit for m in measures for limit in limits(m)))
 
 
 def judge_quality(
