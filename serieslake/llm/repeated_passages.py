@@ -34,6 +34,8 @@ from serieslake.llm.textscan import Fingerprints, batch_runs, mix, utf8_column
 ANCHOR_BYTES = 16
 #: Text that a task scans at once.  Scans need many times the memory of their text, so this bounds them; a longer text is scanned alone.
 _SCAN_BYTES = 2 << 20
+#: Text whose anchors, or pieces, share a bucket on average.  A bucket is compared in one go, whatever the size of the corpus.
+_BUCKET_BYTES = 4 << 20
 
 
 def anchored_pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -340,7 +342,7 @@ def cut_repeated_passages(
         "text_key", F.xxhash64("row_text")
     )
     known = plain.where("row_doc is not null").withColumn("second_key", F.xxhash64("row_text", F.lit(1)))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + (known.agg(F.sum(F.octet_length("row_text"))).first()[0] or 0) // _BUCKET_BYTES
 
     # Whole copies of an earlier text need no search, and would make all of its anchors look shared.
     prints = known.select("row_doc", "text_key", "second_key")
