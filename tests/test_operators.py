@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from serieslake.functions import columns
 from serieslake.operators import analytics, bars as bars_op, candles as candles_op
 from serieslake.operators import cubes as cubes_op, observations as obs_op, series as series_op
 from serieslake.operators import trades as trades_op, tradestats
@@ -270,6 +271,26 @@ def test_land_bars_parquet(spark, scratch):
     assert len(got) == 2 and (got[0].ticker, got[0].year, got[0].month, got[0].day) == ("NVDA", "2021", "08", "09")
 
 
+def test_landed_column_names_have_no_spaces(spark):
+    assert landing.clean_column_names(spark.createDataFrame([(1, 2, 3)], ["Adj Close", " Close ", "Volume"])).columns == [
+        "Adj_Close", "Close", "Volume"
+    ]
+
+
+def test_tagged_union_keeps_repeated_rows(spark):
+    one = spark.createDataFrame([(1.0, "x"), (1.0, "x")], "close double, other string")
+    two = spark.createDataFrame([("y", None)], "other string, close double")
+    got = bars_op.tagged_union({"A": one, "B": two}, ["close"]).collect()
+    assert sorted(map(tuple, got), key=str) == [("A", 1.0), ("A", 1.0), ("B", None)]
+    with pytest.raises(ValueError):
+        bars_op.tagged_union({}, ["close"])
+
+
+def test_struct_with_varying_fields_becomes_a_map(spark):
+    table = spark.createDataFrame([((3, 5),), (None,)], "cells struct<`0`: int, `7 b`: int>")
+    assert [r[0] for r in table.select(columns.struct_to_map("cells", "int")).collect()] == [{"0": 3, "7 b": 5}, None]
+
+
 def test_quarantine_reasons(spark):
     msgs = ["{oops", '{"type":"ping"}', '{"type":"trade","data":[]}', '{"type":"trade"}', "[1,2]",
             _trade_msg([("A", 1.0, 1, MIDNIGHT)]), None]
