@@ -142,6 +142,12 @@ def test_quality_thresholds_follow_the_source(spark):
     assert dropped == {999}
 
 
+def test_quality_verdicts_do_not_depend_on_the_partitions(spark, texts):
+    docs = frame(spark, texts * 3)
+    one, other = (sorted(map(str, judge_quality(docs.repartition(n)).collect())) for n in (1, 7))
+    assert one == other
+
+
 def test_toxicity_learns_from_confirmed_examples(spark):
     """Half of the toxic texts are labelled; the others are found all the same.  All texts are made up."""
     rng = random.Random(2)
