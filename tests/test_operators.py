@@ -33,6 +33,22 @@ def _records(spark, messages, start_offset=0):
     return spark.createDataFrame(rows, schema)
 
 
+def test_a_larger_batch_is_searched_for_repeats_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_SEARCH", 10)
+    batch = spark.range(400).select((F.col("id") % 300).alias("key"), (F.col("id") % 3).cast("int").alias("part"), F.array(F.lit("x")).alias("tags"))
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "append once")
+    try:
+        for _ in range(2):
+            tables.append_once(batch, f"{scratch}/table", ("key",), ("part",))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(scratch) for stage in status.getJobInfo(job).stageIds}
+    assert 40 in {info.numTasks for info in map(status.getStageInfo, stages) if info}
+    assert sorted(row.key for row in tables.read_table(spark, f"{scratch}/table").collect()) == list(range(300))
+
+
 def _trade_msg(trades):
     return json.dumps({"type": "trade", "data": [
         {"s": s, "p": p, "v": v, "t": t, "c": None} for (s, p, v, t) in trades
