@@ -287,6 +287,24 @@ def test_land_bars_parquet(spark, scratch):
     assert len(got) == 2 and (got[0].ticker, got[0].year, got[0].month, got[0].day) == ("NVDA", "2021", "08", "09")
 
 
+def test_landed_days_of_a_ticker_are_written_by_one_task(spark, scratch):
+    rows = [(t, datetime(2021, 8, 6), *[1.0] * 5, 5, datetime(2021, 1 + d % 9, 1 + d)) for t in ("A", "B", "C") for d in range(20)]
+    columns = "ticker string, Date timestamp, Adj_Close double, Close double, High double, Low double, Open double, Volume long, landed_at timestamp"
+    bars = spark.createDataFrame(rows, columns)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for _ in range(2):
+            landing.land_bars(bars, f"{scratch}/bars")
+            landed = landing.read_landed_bars(spark, f"{scratch}/bars", bars.schema)
+            landed = landed.withColumn("task", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1))
+            found = landed.groupBy("ticker").agg(F.count("*"), F.count_distinct("year", "month", "day"), F.count_distinct("task")).collect()
+            assert sorted(map(tuple, found)) == [("A", 20, 20, 1), ("B", 20, 20, 1), ("C", 20, 20, 1)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_landed_column_names_have_no_spaces(spark):
     assert landing.clean_column_names(spark.createDataFrame([(1, 2, 3)], ["Adj Close", " Close ", "Volume"])).columns == [
         "Adj_Close", "Close", "Volume"
