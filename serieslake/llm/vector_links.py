@@ -28,10 +28,13 @@ from serieslake.llm.stages import read_table, written
 BLOCK_VECTORS = 3000
 #: Cells that vectors are dealt to by their nearest pivot; pivots come from a sample of so many vectors.
 MOST_CELLS, PIVOT_SAMPLE = 128, 4096
-#: Nodes with no more vectors are not divided further.
-_LEAF_VECTORS = 24
+#: Nodes with no more vectors are not divided further.  Below the root they only hold vectors within this distance of
+#: their centre, since a wide node would have to be compared with nearly all others, however few vectors it holds.
+_LEAF_VECTORS, _LEAF_RADIUS = 24, 0.25
 # Distances of near vectors are off by up to about 2e-8; pairs that near the threshold are left to the exact test.
 _ROUNDING = 1e-7
+# Inner products of unit vectors in single precision are off by less than this for each of their components.
+_SINGLE_ROUNDING = 2.0**-23
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -87,7 +90,10 @@ class CoverTree:
         else:
             free, head = np.ones(len(members), bool), centre
             while True:
-                near = free & ((vectors @ self._input[head] >= 1 - scale**2 / 8) | (members == head))
+                products = vectors @ self._input[head]
+                near = free & ((products >= 1 - scale**2 / 8) | (members == head))
+                if near.sum() <= _LEAF_VECTORS:
+                    near &= (products >= 1 - _LEAF_RADIUS**2 / 2) | (members == head)
                 self._grow(nodes, order, members[near], head, scale / 2)
                 free &= ~near
                 if not free.any():
@@ -107,6 +113,9 @@ class CoverTree:
 def _linked_pairs(one: CoverTree, two: CoverTree, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Linked vectors of two trees as (left, right, whole): places in each, or whole nodes where ``whole`` is true."""
     most = float(np.sqrt(2 - 2 * cosine))
+    # Nearly all pairs of nodes are far apart, which single precision shows; the others are measured in double.
+    rough = [tree.vectors.astype(np.float32) for tree in (one, two)]
+    slack = _ROUNDING + _SINGLE_ROUNDING * (one.vectors.shape[1] + 2)
     todo = [(np.array([0]), np.array([0]))]
     while todo:
         left, right = todo.pop()
@@ -114,11 +123,12 @@ def _linked_pairs(one: CoverTree, two: CoverTree, cosine: float) -> Iterator[tup
         level = np.ceil(np.log2(np.maximum(two.radius[right], 2.0**-6)))
         for at, step in ((at, step) for step in np.unique(level) for at in range(0, len(left), 512)):
             part, others = left[at : at + 512], right[level == step]
-            products = one.vectors[one.centre[part]] @ two.vectors[two.centre[others]].T
+            products = rough[0][one.centre[part]] @ rough[1][two.centre[others]].T
             bound = np.minimum(most + one.radius[part] + two.radius[others].max() + _ROUNDING, 2)
-            close = products >= (1 - bound**2 / 2 - _ROUNDING)[:, None]
+            close = products >= (1 - bound**2 / 2 - slack).astype(np.float32)[:, None]
             rows, columns = np.divmod(np.flatnonzero(close), len(others))
-            apart = np.sqrt(np.maximum(0, 2 - 2 * products[rows, columns]))
+            ends = one.vectors[one.centre[part[rows]]], two.vectors[two.centre[others[columns]]]
+            apart = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("ij,ij->i", *ends)))
             reach = one.radius[part[rows]] + two.radius[others[columns]]
             inside = apart + reach <= most - _ROUNDING
             if inside.any():

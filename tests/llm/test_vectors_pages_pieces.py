@@ -33,6 +33,12 @@ def sample_vectors(count=400, size=12):
     return np.concatenate([spread, near, near[:20], spread[:3] * 7])
 
 
+def test_small_tree_nodes_are_narrow():
+    vectors = np.random.default_rng(1).normal(size=(1500, 32))
+    tree = CoverTree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    assert tree.radius[1:][tree.span[1:] == 1].max() <= 0.25 < tree.radius[0]
+
+
 def test_linked_vectors_match_all_pairs(spark):
     vectors = sample_vectors()
     odd = [None, [], [0.0] * 12, [float("nan")] * 12, [float("inf")] + [1.0] * 11, [None] + [1.0] * 11, [1.0, 2.0]]
