@@ -91,7 +91,12 @@ def _spread(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return mix(values ^ mix(docs.astype(np.uint64) + np.uint64(5)))
 
 
-_ANCHORS = "bucket long, anchors array<long>, docs array<long>, settled array<boolean>"
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """Half of each anchor's bits, which are enough to meet within a bucket: a chance match only adds pieces to compare."""
+    return (anchors >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+_ANCHORS = "bucket long, anchors array<int>, docs array<long>, settled array<boolean>"
 
 
 def _anchor_rows(min_bytes: int, buckets: int):
@@ -113,7 +118,7 @@ def _anchor_rows(min_bytes: int, buckets: int):
                 order = np.argsort(bucket, kind="stable")
                 used, starts = np.unique(bucket[order], return_index=True)
                 cuts = pa.array(np.append(starts, len(order)), pa.int32())
-                columns = (anchors[order].view(np.int64), docs[order], several[order])
+                columns = (_short(anchors[order]), docs[order], several[order])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used), *(pa.ListArray.from_arrays(cuts, pa.array(column)) for column in columns)],
                     ["bucket", "anchors", "docs", "settled"],
@@ -152,10 +157,9 @@ def _shared_pieces(min_bytes: int, buckets: int):
                 data, offsets = utf8_column(part["row_text"])
                 anchors, row, starts, windows = anchored_pieces(data, offsets, min_bytes)
                 lists = part["anchors"]
-                wanted = _spread(
-                    lists.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
-                )
-                shared = np.isin(_spread(anchors, row), wanted)
+                owners = np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy())
+                wanted = owners << 32 | lists.flatten().to_numpy().view(np.uint32)
+                shared = np.isin(row << 32 | _short(anchors).view(np.uint32), wanted)
                 anchors, row, starts, windows = anchors[shared], row[shared], starts[shared], windows[shared]
                 docs, text_keys = part["row_doc"].to_numpy()[row], part["text_key"].to_numpy()[row]
                 stops = starts + windows + min_bytes - 1
@@ -249,6 +253,21 @@ def maximal_repeats(
     return repeat, text[suffixes[member]], suffixes[member], length[repeat]
 
 
+def joined_spans(docs: np.ndarray, keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same bytes of each text in as few spans as possible: those that overlap or touch become one."""
+    order = np.lexsort((starts, keys, docs))
+    docs, keys, starts, lengths = (values[order].astype(np.int64) for values in (docs, keys, starts, lengths))
+    fresh = np.ones(len(docs), bool)
+    fresh[1:] = (docs[1:] != docs[:-1]) | (keys[1:] != keys[:-1])
+    # Texts lie one after the other on a line, 2**32 bytes apart, so that spans of different texts never meet.
+    text = (np.cumsum(fresh) - 1) << 32
+    ends = np.maximum.accumulate(text + starts + lengths)
+    fresh[1:] |= text[1:] + starts[1:] > ends[:-1]
+    heads = np.flatnonzero(fresh)
+    last = np.append(heads[1:], len(docs)) - 1 if len(heads) else heads
+    return docs[heads], keys[heads], starts[heads], ends[last] - text[heads] - starts[heads]
+
+
 def _repeat_spans(min_bytes: int):
     """Byte ranges of each document that also stand in a document with a smaller id."""
 
@@ -285,7 +304,7 @@ def _repeat_spans(min_bytes: int):
                     member = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[each]
                     row = fresh[by_piece[member]]
                     out.append((docs[row], keys[row], starts[row] + inner[each], length[each]))
-            columns = [np.concatenate([part[k] for part in out]) for k in range(4)]
+            columns = joined_spans(*(np.concatenate([part[k] for part in out]) for k in range(4)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, pa.int64()) for x in columns], ["row_doc", "text_key", "start", "length"]
             )
@@ -362,7 +381,7 @@ def cut_repeated_passages(
         .mapInArrow(_anchor_rows(min_bytes, buckets), _ANCHORS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_shared_anchors, "row_doc long, anchor long")
+        .mapInArrow(_shared_anchors, "row_doc long, anchor int")
         .groupBy("row_doc")
         .agg(F.collect_list("anchor").alias("anchors"))
     )

@@ -12,7 +12,7 @@ from serieslake.llm.mixing import mix_sources, mixed_documents
 from serieslake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from serieslake.llm.personal_data import find_personal_data, plain_spans, redact_personal_data
 from serieslake.llm.quality import judge_quality
-from serieslake.llm.repeated_passages import cut_repeated_passages
+from serieslake.llm.repeated_passages import cut_repeated_passages, joined_spans
 from serieslake.llm.toxicity import _sample, fit_toxicity, score_toxicity, train_nnpu, word_features
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -184,6 +184,13 @@ def test_toxicity_learns_words_that_are_rare_among_toxic_texts():
     assert np.mean(model.scores(*word_features(pa.array(made(400, False)))) >= 0.5) <= 0.02
 
 
+def test_spans_that_overlap_or_touch_become_one():
+    spans = [(1, 7, 40, 10), (1, 7, 0, 20), (1, 7, 5, 5), (1, 7, 20, 4), (1, 8, 10, 20), (2, 7, 12, 30), (-3, 7, 0, 9), (2, 7, 42, 1)]
+    found = joined_spans(*np.array(spans).T)
+    assert list(zip(*(column.tolist() for column in found))) == [(-3, 7, 0, 9), (1, 7, 0, 24), (1, 7, 40, 10), (1, 8, 10, 20), (2, 7, 12, 31)]
+    assert [len(column) for column in joined_spans(*np.zeros((4, 0), np.int64))] == [0] * 4
+
+
 def test_copies_enter_the_training_sample_in_proportion(spark):
     """Three groups of 100 copies, told apart by their numbers of words, and 100 other texts."""
     copies = ["aa", "aa bb", "aa bb cc"]
