@@ -2,13 +2,16 @@
 
 import random
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from serieslake.llm.archives import archived_pages
 from serieslake.llm.near_duplicates import near_duplicates
 from serieslake.llm.page_text import page_blocks
 from serieslake.llm.personal_data import personal_spans, plain_spans
+from serieslake.llm.toxicity import _featurize
 
 
 def test_large_cluster_of_short_texts_is_one_component(spark):
@@ -46,3 +49,13 @@ def test_wrappers_named_after_their_surroundings_keep_the_article(wrapper):
 @pytest.mark.parametrize("container", ["class='sidebar left'", "id=comments", "class='main-nav'"])
 def test_containers_beside_the_article_are_left_out(container):
     assert page_blocks(f"<body><div {container}><p>Something else</p></div></body>") == []
+
+
+def test_features_of_a_batch_need_little_more_memory_than_those_of_a_few_texts():
+    # Numpy reports its arrays to tracemalloc, so the peak is what a task needs besides the texts.
+    batch = pa.record_batch({"row_hash": pa.array(range(600), pa.int64()), "row_text": ["some plain words " * 200] * 600})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in _featurize([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 600 and peak < 20e6
