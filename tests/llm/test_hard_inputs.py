@@ -11,6 +11,7 @@ from serieslake.llm.archives import archived_pages
 from serieslake.llm.near_duplicates import near_duplicates
 from serieslake.llm.page_text import page_blocks
 from serieslake.llm.personal_data import personal_spans, plain_spans
+from serieslake.llm.textscan import shingle_sets
 from serieslake.llm.toxicity import _featurize
 
 
@@ -59,3 +60,15 @@ def test_features_of_a_batch_need_little_more_memory_than_those_of_a_few_texts()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert rows == 600 and peak < 20e6
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    words = [f"word{i}" for i in range(300)]
+    texts = pa.array([" ".join(words[i % 97 :]) for i in range(1000)])
+    tracemalloc.start()
+    sets, starts = shingle_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [*starts[1:] - starts[:-1]] == [300 - i % 97 - 4 for i in range(1000)]
+    assert (sets[starts[1] : starts[2]] == shingle_sets(texts[1:2], 5)[0]).all()
+    assert peak < 30e6
