@@ -15,7 +15,7 @@ from serieslake.sinks import tables
 from serieslake.sinks.generations import read_together, replace_together
 from serieslake.sinks.tables import Lakehouse, read_table
 from serieslake.sources.ingest import ingest_parquet_files
-from serieslake.streaming.trades import start_candle_rollup
+from serieslake.streaming.trades import start_bronze_trades, start_candle_rollup
 from tests.frames import duckdb_frame
 
 BARS = (
@@ -156,6 +156,22 @@ def test_rolled_up_candles_appear_once_when_their_window_closes(spark, scratch):
     assert batch.count() == 3
 
 
+def test_records_of_one_file_are_written_by_several_tasks(spark, scratch):
+    # Made-up payloads: random text that doesn't shrink much when it is compressed.
+    records = spark.range(20_000, numPartitions=1).select(
+        F.lit(None).cast("binary").alias("key"), F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("value"),
+        F.lit("trades").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit(FIRST).alias("timestamp"), F.lit(0).alias("timestampType"),
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"),
+    )
+    records.write.parquet(f"{scratch}/topic")
+    bronze = f"{scratch}/bronze"
+    start_bronze_trades(tables.stream_table(spark, f"{scratch}/topic"), bronze, f"{scratch}/ck", trigger="available_now").awaitTermination()
+    table = read_table(spark, bronze)
+    assert table.count() == table.select("_offset").distinct().count() == 20_000
+    assert len(table.inputFiles()) > 1
+
+
 def test_new_columns_of_landed_files_stay_known(spark, scratch):
     inbox, path, checkpoint = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/ck"
     for extra in ({}, {"note": F.lit("x")}, {}):
