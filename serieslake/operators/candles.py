@@ -100,6 +100,9 @@ def stream_candles(
     in a state keyed by the record coordinates plus the window: that state is
     evicted with the window and drops exactly the rows the aggregation would
     drop, so a late trade of a still-open window is counted.
+
+    The aggregation sorts its trades.  They are dealt out by symbol and window
+    first, so that a task sorts its share of them and not a whole input split.
     """
     ts = F.date_trunc("second", F.timestamp_millis("t")) if not millisecond else F.timestamp_millis("t")
     marked = trades.withColumn("_event", ts).withWatermark("_event", watermark)
@@ -109,6 +112,8 @@ def stream_candles(
     )
     if dedup_keys:
         windowed = windowed.dropDuplicates([*dedup_keys, "window"])
+    else:
+        windowed = windowed.repartition("symbol", "window")
     agg = windowed.groupBy("symbol", "window").agg(*candle_aggregates(ts))
     return _finish(agg, F.col("window.start"))
 

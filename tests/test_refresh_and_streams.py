@@ -15,7 +15,7 @@ from serieslake.sinks import tables
 from serieslake.sinks.generations import read_together, replace_together
 from serieslake.sinks.tables import Lakehouse, read_table
 from serieslake.sources.ingest import ingest_parquet_files
-from serieslake.streaming.trades import start_bronze_trades, start_candle_rollup
+from serieslake.streaming.trades import start_bronze_trades, start_candle_rollup, start_candles
 from tests.frames import duckdb_frame
 
 BARS = (
@@ -172,6 +172,23 @@ def test_records_of_one_file_are_written_by_several_tasks(spark, scratch):
     assert len(table.inputFiles()) > 1
 
 
+def test_candle_stream_deals_trades_out_before_it_sorts_them(spark, scratch, capsys):
+    minute = 60_000
+    rows = [("trades", 0, i, 0, "ZRVN", float(i), 1.0, i * minute) for i in range(20)]
+    schema = "topic string, partition int, offset long, trade_index int, symbol string, price double, volume double, t long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/trades")
+    trades = tables.stream_table(spark, f"{scratch}/trades")
+    query = start_candles(trades, f"{scratch}/gold", f"{scratch}/ck", deduplicate=False, trigger="available_now")
+    query.awaitTermination()
+    got = read_table(spark, f"{scratch}/gold").select("open", "close", "trade_count").collect()
+    assert {tuple(row) for row in got} == {(0, 4, 5), (5, 9, 5), (10, 14, 5)}
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    # Plans are printed from the result down to the input.
+    assert 0 < plan.rfind("SortAggregate") < plan.rfind("Exchange hashpartitioning(symbol")
+
+
 def test_new_columns_of_landed_files_stay_known(spark, scratch):
     inbox, path, checkpoint = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/ck"
     for extra in ({}, {"note": F.lit("x")}, {}):
