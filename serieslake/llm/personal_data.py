@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.stages import read_table
+from serieslake.llm.textscan import text_runs
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]")
@@ -241,9 +242,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
 def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every span of personal data, disguised or not, by its kind in angle brackets."""
 
-    @F.pandas_udf("string")
-    def redact(texts):
-        def clean(text):
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        def clean(text: str | None) -> str | None:
             if not text:
                 return text
             parts, last = [], 0
@@ -253,7 +254,8 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     last = end
             return "".join(parts) + text[last:]
 
-        return texts.map(clean)
+        cleaned = (pa.array([clean(text) for text in run.to_pylist()], pa.string()) for run in text_runs(texts))
+        return pa.concat_arrays([pa.array([], pa.string()), *cleaned])
 
     return docs.withColumn(text_col, redact(F.col(text_col).cast("string")))
 

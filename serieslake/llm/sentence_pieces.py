@@ -25,9 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.llm.stages import read_table
+from serieslake.llm.textscan import batch_runs
 
-#: Words remembered by a task; the memory starts anew when it is full.
-REMEMBERED_WORDS = 300_000
+#: Words remembered by a Python worker, which keeps them (about 300 bytes each) while it waits for tasks of later steps.
+#: When there are more, only those of the text at hand stay.
+REMEMBERED_WORDS = 100_000
+#: Text encoded at once, and rows decoded at once.
+_ENCODED_BYTES, _DECODED_ROWS = 1 << 19, 500
 #: Longer words, such as text without spaces, are worked out one at a time.
 _MATRIX_CHARS = 48
 _SPACE = "▁"
@@ -152,8 +156,6 @@ class MergeTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         """Work out new words and compare them with the library, which gets a word a line."""
-        if len(self._words) + len(words) > REMEMBERED_WORDS:
-            self._words.clear()
         ordered = sorted(words, key=len)
         short = [w for w in ordered if len(w) <= _MATRIX_CHARS]
         known = self._of_char[np.frombuffer("".join(short).encode("utf-32-le"), np.uint32)] >= 0
@@ -180,7 +182,7 @@ class MergeTokenizer:
         words = set().union(*split)
         if new := words.difference(self._words):
             if len(self._words) + len(new) > REMEMBERED_WORDS:
-                new = words
+                self._words = {word: self._words[word] for word in words.difference(new)}
             self._learn(new)
         return [np.frombuffer(b"".join(map(self._words.__getitem__, row)), np.int32) for row in split]
 
@@ -213,6 +215,20 @@ def _read_model(model_path: str) -> bytes:
         return file.read()
 
 
+def _with_ids(
+    batches: Iterable[pa.RecordBatch], tokenizer: MergeTokenizer, text_col: str, ids_col: str
+) -> Iterator[pa.RecordBatch]:
+    """The rows with the piece ids of their texts; little text at once, because its words take many times its memory."""
+    end = np.array([tokenizer.end_id], np.int32)
+    for batch in batches:
+        for part in batch_runs(batch, text_col, _ENCODED_BYTES):
+            found = tokenizer.encode([text or "" for text in part[text_col].to_pylist()])
+            sizes = np.array([len(ids) + 1 for ids in found])
+            values = np.concatenate([x for ids in found for x in (ids, end)])
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, ids_col])
+
+
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the piece ids of each whole text, with the end id last; NULL and empty texts give the end id alone.
 
@@ -224,18 +240,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
     names = [c for c in docs.columns if c != ids_col]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
-        place = names.index(text_col)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [text or "" for text in part.column(place).to_pylist()]
-                found = tokenizer.encode(texts)
-                end = np.array([tokenizer.end_id], np.int32)
-                sizes = np.array([len(ids) + 1 for ids in found])
-                values = np.concatenate([x for ids in found for x in (ids, end)])
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*names, ids_col])
+        return _with_ids(batches, _tokenizer(shared.value), text_col, ids_col)
 
     kept = docs.select(*(F.col(f"`{c}`") for c in names))
     schema = F.lit(None).cast("array<int>")
@@ -246,10 +251,14 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "ids", text_c
     """Add the text that each row's piece ids stand for; NULL ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(_read_model(model_path))
 
-    @F.pandas_udf("string")
-    def decode(ids):
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(shared.value)
-        return ids.map(lambda row: "" if row is None or not len(row) else tokenizer.decode(np.asarray(row, np.int32)))
+        texts = [pa.array([], pa.string())]
+        for at in range(0, len(ids), _DECODED_ROWS):
+            rows = (row.values for row in ids.slice(at, _DECODED_ROWS))
+            texts.append(pa.array([tokenizer.decode(row.to_numpy()) if row else "" for row in rows], pa.string()))
+        return pa.concat_arrays(texts)
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
 

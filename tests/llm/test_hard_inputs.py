@@ -11,6 +11,7 @@ from serieslake.llm.archives import archived_pages
 from serieslake.llm.near_duplicates import near_duplicates
 from serieslake.llm.page_text import page_blocks
 from serieslake.llm.personal_data import personal_spans, plain_spans
+from serieslake.llm.sentence_pieces import MergeTokenizer, _read_model, _with_ids, default_model
 from serieslake.llm.textscan import shingle_sets
 from serieslake.llm.toxicity import _featurize
 
@@ -72,3 +73,26 @@ def test_shingles_of_many_texts_take_little_memory():
     assert [*starts[1:] - starts[:-1]] == [300 - i % 97 - 4 for i in range(1000)]
     assert (sets[starts[1] : starts[2]] == shingle_sets(texts[1:2], 5)[0]).all()
     assert peak < 30e6
+
+
+def test_pieces_of_long_texts_take_little_memory():
+    tokenizer = MergeTokenizer(_read_model(default_model()))
+    batch = pa.record_batch({"doc_id": range(300), "text": ["some plain words " * 1500] * 300})
+    tracemalloc.start()
+    sizes = [size for part in _with_ids([batch], tokenizer, "text", "ids") for size in part["ids"].value_lengths().to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [len(tokenizer.library.encode(batch["text"][0].as_py(), add_eos=True))] * 300
+    assert peak < 30e6
+
+
+def test_a_full_memory_of_words_keeps_those_in_use(monkeypatch):
+    monkeypatch.setattr("serieslake.llm.sentence_pieces.REMEMBERED_WORDS", 50)
+    tokenizer = MergeTokenizer(_read_model(default_model()))
+    learnt = []
+    monkeypatch.setattr(tokenizer, "_learn", lambda words, learn=tokenizer._learn: (learnt.extend(words), learn(words)))
+    for i in range(10):
+        text = "these words return " + " ".join(f"new{i}x{k}" for k in range(20))
+        assert tokenizer.encode([text])[0].tolist() == tokenizer.library.encode(text)
+        assert len(tokenizer._words) <= 50
+    assert len(learnt) == len(set(learnt)) == 203
